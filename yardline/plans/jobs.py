@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardline.operators import reports
-from yardline.sources.tables import read_plays, read_raw_plays
+from yardline.operators import breakdowns, quality, rankings, ratings, reports, sketches
+from yardline.plans import deliveries, menu
+from yardline.sources import play_files
+from yardline.sources.tables import read_play_csv_lines, read_plays, read_raw_plays, read_teams
 
 
 def total_sacks(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +69,135 @@ def season_summary_normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_season_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.raw_season_summary(read_raw_plays(spark, folder))
+
+
+def report_by_choice(spark: SparkSession, folder: str, choice: str = "1") -> DataFrame:
+    return menu.report_by_choice(read_plays(spark, folder), choice)
+
+
+def rush_direction_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.rush_direction_breakdown(read_plays(spark, folder))
+
+
+def ypr_by_team_and_direction(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.ypr_by_team_and_direction(read_plays(spark, folder))
+
+
+def rush_yards_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.rush_yards_distribution(read_plays(spark, folder))
+
+
+def formation_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.formation_usage(read_plays(spark, folder))
+
+
+def right_guard_runs_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.right_guard_runs_by_team(read_plays(spark, folder))
+
+
+def shotgun_plays_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.shotgun_plays_by_team(read_plays(spark, folder))
+
+
+def sacks_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.sacks_by_team(read_plays(spark, folder))
+
+
+def penalty_yards_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.penalty_yards_by_team(read_plays(spark, folder))
+
+
+def game_team_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.game_team_totals(read_plays(spark, folder))
+
+
+def team_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.team_season_summary(read_plays(spark, folder))
+
+
+def daily_league_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.daily_league_totals(read_plays(spark, folder))
+
+
+def summary_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.summary_rollup(read_plays(spark, folder))
+
+
+def distinct_games(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.distinct_games(read_plays(spark, folder))
+
+
+def conference_rush_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.conference_rush_summary(read_plays(spark, folder), read_teams(spark, folder))
+
+
+def duplicate_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_plays(read_plays(spark, folder))
+
+
+def penalty_flag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.penalty_flag_mismatch(read_plays(spark, folder))
+
+
+def season_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.season_mismatch(read_plays(spark, folder))
+
+
+def unknown_team_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_team_codes(read_plays(spark, folder), read_teams(spark, folder))
+
+
+def raw_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.raw_field_profile(read_raw_plays(spark, folder))
+
+
+def team_ypr_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.team_ypr_rank(read_plays(spark, folder))
+
+
+def season_over_season_ypr(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.season_over_season_ypr(read_plays(spark, folder))
+
+
+def cumulative_team_rush_yards(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.cumulative_team_rush_yards(read_plays(spark, folder))
+
+
+def top_rushing_games(spark: SparkSession, folder: str) -> DataFrame:
+    return rankings.top_rushing_games(read_plays(spark, folder))
+
+
+def approx_distinct_games(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_games(read_plays(spark, folder))
+
+
+def approx_rush_yards_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_rush_yards_quantiles(read_plays(spark, folder))
+
+
+def approx_top_offenses(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_offenses(read_plays(spark, folder))
+
+
+def opponent_adjusted_ypr(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.opponent_adjusted_ypr(read_plays(spark, folder))
+
+
+def rush_yards_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.rush_yards_forecast(read_plays(spark, folder))
+
+
+def lenient_cast(spark: SparkSession, folder: str) -> DataFrame:
+    return play_files.lenient_cast(read_raw_plays(spark, folder))
+
+
+def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return play_files.scan_play_csv_lines(read_play_csv_lines(spark, folder))
+
+
+def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.file_manifest(read_play_csv_lines(spark, folder))
+
+
+def late_files(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.late_files(read_play_csv_lines(spark, folder))
