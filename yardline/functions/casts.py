@@ -37,12 +37,9 @@ def lenient_integer(c: Column | str, dtype: T.DataType = T.IntegerType()) -> Col
     values keep every digit.
     """
     text = F.trim(_col(c))
-    sign = F.regexp_extract(text, r"^([+-]?)", 1)
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = F.concat(
-        F.when(sign == "-", F.lit("-")).otherwise(F.lit("")),
-        F.when(digits == "", F.lit("0")).otherwise(digits),
-    )
+    # Drop a leading '+' and any fraction; what is left is the whole part with its sign.
+    whole = F.regexp_replace(text, r"^\+|\.[0-9]*$", "")
+    whole = F.when(whole.isin("", "-"), F.lit("0")).otherwise(whole)
     return F.when(text.rlike(NUMBER_PATTERN), whole.try_cast(dtype))
 
 

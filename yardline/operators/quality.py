@@ -12,6 +12,7 @@ from yardline.functions.casts import is_unconvertible
 from yardline.functions.metrics import count_where, flag_set, total_where
 from yardline.operators.breakdowns import _sides
 from yardline.schema import PLAY_COLUMNS, PLAY_FIELDS
+from yardline.sources.play_files import _sql_value
 
 
 def duplicate_plays(plays: DataFrame) -> DataFrame:
@@ -135,3 +136,14 @@ SELECT side, code, count(*) AS plays FROM (
 WHERE code IS NOT NULL AND code NOT IN (SELECT team_code FROM teams)
 GROUP BY side, code
 """
+_PROFILE_PARTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {name}::VARCHAR AS value, "
+    f"({name} IS NOT NULL AND {name} <> '' AND ({_sql_value(name, name)}) IS NULL) AS bad FROM raw_plays"
+    for name in PLAY_COLUMNS
+)
+RAW_FIELD_PROFILE_SQL = f"""
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value = '') AS empty_values, count(*) FILTER (WHERE bad) AS bad_values,
+       count(DISTINCT value) AS distinct_values
+FROM ({_PROFILE_PARTS}) p GROUP BY column_name
+"""

@@ -28,6 +28,7 @@ from yardline.functions.metrics import (
     total_where,
 )
 from yardline.schema import PLAY_COLUMNS
+from yardline.sources.play_files import LENIENT_CAST_SQL
 
 SUMMARY_COLUMNS = [
     "total_sacks",
@@ -257,3 +258,4 @@ _NORMALIZED = _SUMMARY_SELECT.format(
 SEASON_SUMMARY_SQL = f"SELECT {_EXACT} FROM plays"
 SEASON_SUMMARY_BY_SEASON_SQL = f"SELECT season_year, {_EXACT} FROM plays GROUP BY season_year"
 SEASON_SUMMARY_NORMALIZED_SQL = f"SELECT {_NORMALIZED} FROM plays"
+RAW_SEASON_SUMMARY_SQL = f"WITH plays AS ({LENIENT_CAST_SQL}) SELECT {_EXACT} FROM plays"

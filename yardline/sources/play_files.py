@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.functions.casts import is_unconvertible, lenient_value, type_plays
+from yardline.functions.casts import lenient_value, type_plays
 from yardline.schema import HEADER_LINE, INT_COLUMNS, PLAY_COLUMNS, PLAY_FIELDS, RAW_DDL
 
 _BAD_SHAPE = "_field_count_mismatch"
@@ -126,19 +126,29 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
     are skipped. Output: the input columns, the reason, and the typed plays.
     """
     data = lines.where(~is_blank("line") & ~is_header("line"))
-    parsed = data.select(*data.columns, split_fields("line").alias("_f"))
-    dtypes = dict(PLAY_FIELDS)
-    int_fields = ["game_id", *INT_COLUMNS]
+    fields = data.select(*data.columns, split_fields("line").alias("_f")).select(
+        *data.columns,
+        F.col(f"_f.{_BAD_SHAPE}").isNotNull().alias("_bad_shape"),
+        *[F.col(f"_f.{name}").alias(f"_raw_{name}") for name in PLAY_COLUMNS],
+    )
+    # Convert once; a field is unconvertible when its text is non-empty but its value is NULL.
+    typed = fields.select(
+        *data.columns, "_bad_shape", *[f"_raw_{name}" for name in PLAY_COLUMNS],
+        *[lenient_value(F.col(f"_raw_{name}"), dtype).alias(name) for name, dtype in PLAY_FIELDS],
+    )
+
+    def unconvertible(name: str) -> Column:
+        return F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull()
+
     bad_number = F.lit(False)
-    for name in int_fields:
-        bad_number = bad_number | is_unconvertible(F.col(f"_f.{name}"), dtypes[name])
+    for name in ["game_id", *INT_COLUMNS]:
+        bad_number = bad_number | unconvertible(name)
     reason = (
-        F.when(F.col(f"_f.{_BAD_SHAPE}").isNotNull(), F.lit("field_count"))
+        F.when(F.col("_bad_shape"), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
-        .when(is_unconvertible(F.col("_f.game_date"), dtypes["game_date"]), F.lit("bad_date"))
+        .when(unconvertible("game_date"), F.lit("bad_date"))
     )
-    typed = [lenient_value(F.col(f"_f.{name}"), dtype).alias(name) for name, dtype in PLAY_FIELDS]
-    return parsed.select(*data.columns, reason.alias("reason"), *typed)
+    return typed.select(*data.columns, reason.alias("reason"), *PLAY_COLUMNS)
 
 
 def good_and_quarantined(play_csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,7 +167,7 @@ def lenient_cast(raw_plays: DataFrame) -> DataFrame:
 
 
 def _sql_int(col: str, bits: int) -> str:
-    """Reference conversion of one text field in DuckDB SQL."""
+    """Reference conversion of one integer field in DuckDB SQL."""
     t = f"trim({col}, ' ')"
     kind = "BIGINT" if bits == 64 else "INTEGER"
     return (
@@ -171,20 +181,100 @@ def _sql_date(col: str) -> str:
     return f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({col} AS DATE) END"
 
 
-def _sql_typed(source: str) -> str:
-    cols = []
-    for name, dtype in PLAY_FIELDS:
-        c = f"nullif({name}, '')"
-        if name == "game_id":
-            cols.append(f"{_sql_int(c, 64)} AS {name}")
-        elif name in INT_COLUMNS:
-            cols.append(f"{_sql_int(c, 32)} AS {name}")
-        elif name == "game_date":
-            cols.append(f"{_sql_date(c)} AS {name}")
-        else:
-            cols.append(f"{c} AS {name}")
-    return f"SELECT {', '.join(cols)} FROM {source}"
+def _sql_value(raw: str, name: str) -> str:
+    """Reference lenient conversion of the text expression ``raw`` for column ``name``."""
+    c = f"nullif({raw}, '')"
+    if name == "game_id":
+        return _sql_int(c, 64)
+    if name in INT_COLUMNS:
+        return _sql_int(c, 32)
+    if name == "game_date":
+        return _sql_date(c)
+    return c
+
+
+def _sql_typed(raw: dict[str, str]) -> str:
+    return ", ".join(f"{_sql_value(raw[name], name)} AS {name}" for name in PLAY_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the lenient conversion of raw_plays.
-LENIENT_CAST_SQL = _sql_typed("raw_plays")
+LENIENT_CAST_SQL = f"SELECT {_sql_typed({n: n for n in PLAY_COLUMNS})} FROM raw_plays"
+
+# Reference SQL (DuckDB) that splits CSV lines with a regular expression, independently of Spark's parser.
+_SQL_TEXT = "regexp_replace(line, '\\r$', '')"
+_SQL_BLANK = f"{_SQL_TEXT} = ''"
+_SQL_HEADER = f"regexp_replace({_SQL_TEXT}, '^' || chr(65279), '') = '{HEADER_LINE}'"
+_SQL_DEDUPED = (
+    "SELECT file_name, landed_at, line_number, any_value(line) AS line FROM play_csv_lines "
+    "GROUP BY file_name, landed_at, line_number"
+)
+_SQL_LATEST = (
+    f"SELECT d.* FROM ({_SQL_DEDUPED}) d JOIN (SELECT file_name, max(landed_at) AS landed_at "
+    "FROM play_csv_lines GROUP BY file_name) m USING (file_name, landed_at)"
+)
+_SQL_FIRST = (
+    f"SELECT d.* FROM ({_SQL_DEDUPED}) d JOIN (SELECT file_name, min(landed_at) AS landed_at "
+    "FROM play_csv_lines GROUP BY file_name) m USING (file_name, landed_at)"
+)
+
+
+def _sql_split(lines_sql: str) -> str:
+    """Each non-blank line with its list of unquoted fields ``v`` and its field count ``k``."""
+    text = f"replace({_SQL_TEXT}, '\\\"', '\"\"')"
+    fields = f"regexp_extract_all({text} || ',', '(\"(?:[^\"]|\"\")*\"|[^,]*),', 1)"
+    unquote = (
+        "list_transform(f, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+        "THEN replace(substr(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END)"
+    )
+    return (
+        f"SELECT *, {unquote} AS v, length(f) AS k FROM (SELECT *, {fields} AS f FROM ({lines_sql}) l "
+        f"WHERE NOT ({_SQL_BLANK})) s"
+    )
+
+
+_SQL_FIELDS = {name: f"v[{i + 1}]" for i, name in enumerate(PLAY_COLUMNS)}
+CSV_SCAN_SQL = f"SELECT {_sql_typed(_SQL_FIELDS)} FROM ({_sql_split(_SQL_LATEST)}) p"
+RELOAD_AND_COUNT_SACKS_SQL = f"SELECT count(*) AS total_sacks FROM ({CSV_SCAN_SQL}) t WHERE is_sack = 1"
+FIRST_DELIVERY_PLAYS_SQL = (
+    f"SELECT {_sql_typed(_SQL_FIELDS)} FROM ({_sql_split(_SQL_FIRST)}) p WHERE NOT ({_SQL_HEADER})"
+)
+_SQL_BAD_NUMBER = " OR ".join(
+    f"(nullif(v[{i + 1}], '') IS NOT NULL AND {_sql_value(f'v[{i + 1}]', name)} IS NULL)"
+    for i, name in enumerate(PLAY_COLUMNS)
+    if name == "game_id" or name in INT_COLUMNS
+)
+QUARANTINE_SQL = f"""
+SELECT file_name, line_number, line, reason FROM (
+  SELECT file_name, line_number, line,
+         CASE WHEN k <> 14 THEN 'field_count'
+              WHEN {_SQL_BAD_NUMBER} THEN 'bad_number'
+              WHEN nullif(v[2], '') IS NOT NULL AND {_sql_value('v[2]', 'game_date')} IS NULL THEN 'bad_date'
+         END AS reason
+  FROM ({_sql_split(_SQL_LATEST)}) p WHERE NOT ({_SQL_HEADER})) q
+WHERE reason IS NOT NULL
+"""
+FILE_MANIFEST_SQL = f"""
+WITH per AS (
+  SELECT file_name, landed_at, count(*) AS lines,
+         bool_or(line_number = 1 AND {_SQL_HEADER}) AS has_header,
+         count(*) FILTER (WHERE {_SQL_BLANK}) AS blank_lines,
+         string_agg(line_number::VARCHAR || ':' || line, chr(10) ORDER BY line_number) AS content
+  FROM ({_SQL_DEDUPED}) d GROUP BY file_name, landed_at)
+SELECT file_name, count(*) AS deliveries, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       arg_max(lines, landed_at) AS lines, coalesce(arg_max(has_header, landed_at), false) AS has_header,
+       arg_max(blank_lines, landed_at) AS blank_lines,
+       arg_max(lines - blank_lines - CASE WHEN has_header THEN 1 ELSE 0 END, landed_at) AS data_lines,
+       count(DISTINCT content) = 1 AS identical_deliveries
+FROM per GROUP BY file_name
+"""
+LATE_FILES_SQL = f"""
+WITH firsts AS (SELECT file_name, min(landed_at) AS first_landed_at FROM play_csv_lines GROUP BY file_name),
+parsed AS (SELECT file_name, {_sql_value('v[2]', 'game_date')} AS game_date FROM ({_sql_split(_SQL_LATEST)}) p),
+lasts AS (SELECT file_name, max(game_date) AS last_game_date FROM parsed GROUP BY file_name
+          HAVING max(game_date) IS NOT NULL)
+SELECT * FROM (
+  SELECT file_name, first_landed_at, last_game_date,
+         (CAST(timezone('UTC', first_landed_at) AS DATE) - last_game_date)::INT AS days_late
+  FROM firsts JOIN lasts USING (file_name)) t
+WHERE days_late > 7
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.schema import PLAY_COLUMNS, PLAY_FIELDS, RAW_DDL, SCHEMA
+from yardline.schema import PLAY_COLUMNS, SCHEMA, TEXT_COLUMNS
 
 # A quoted empty field reads back as this marker, so that empty text stays
 # distinct from NULL (written as an unquoted empty field).
@@ -27,14 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
 def write_plays_csv(plays: DataFrame, path: str) -> None:
     """Writes plays as CSV files with a header line each, replacing what is at ``path``.
 
-    Every text value is quoted and quotes are doubled, spaces are kept, NULL is
-    an unquoted empty field and empty text is ``""``; dates are ISO yyyy-MM-dd.
+    Fields holding a comma or a quote are quoted, with quotes doubled; spaces
+    are kept; NULL is an unquoted empty field and empty text is ``""``; dates
+    are ISO yyyy-MM-dd.
     """
     (
         plays.select(*PLAY_COLUMNS)
         .write.mode("overwrite")
         .option("header", "true")
-        .option("quoteAll", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -44,18 +44,22 @@ def write_plays_csv(plays: DataFrame, path: str) -> None:
 
 
 def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads CSV files written by ``write_plays_csv`` with an explicit schema, never inferred."""
-    text = (
+    """Reads CSV files written by ``write_plays_csv`` with the typed schema, never inferred."""
+    typed = (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("emptyValue", _EMPTY_MARKER)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .schema(RAW_DDL)
+        .option("dateFormat", "yyyy-MM-dd")
+        .schema(SCHEMA)
         .csv(path)
     )
-    restored = [F.when(F.col(n) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(n)).alias(n) for n in PLAY_COLUMNS]
-    return text.select(*restored).select(*[F.col(n).cast(t).alias(n) for n, t in PLAY_FIELDS])
+    restored = [
+        F.when(F.col(n) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(n)).alias(n) if n in TEXT_COLUMNS else F.col(n)
+        for n in PLAY_COLUMNS
+    ]
+    return typed.select(*restored)
 
 
 def export_plays_csv(spark: SparkSession, plays: DataFrame, path: str) -> DataFrame:
