@@ -1,0 +1,61 @@
+"""Every report with reference SQL returns the same bag of rows as DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.conftest import table_folders
+from tests.helpers import bag, sql_rows
+from yardline.operators import breakdowns, quality, rankings, reports
+from yardline.plans import jobs
+from yardline.sources import play_files
+
+CASES = {
+    "total_sacks": reports.TOTAL_SACKS_SQL,
+    "total_rushing_yards": reports.TOTAL_RUSHING_YARDS_SQL,
+    "total_penalty_yards": reports.TOTAL_PENALTY_YARDS_SQL,
+    "run_plays_right_guard": reports.RUN_PLAYS_RIGHT_GUARD_SQL,
+    "total_shotgun_plays": reports.TOTAL_SHOTGUN_PLAYS_SQL,
+    "yards_per_rush": reports.YARDS_PER_RUSH_SQL,
+    "preview_plays": reports.PREVIEW_PLAYS_SQL,
+    "rush_only_yards": reports.RUSH_ONLY_YARDS_SQL,
+    "yards_per_rush_by_team": reports.YARDS_PER_RUSH_BY_TEAM_SQL,
+    "season_summary": reports.SEASON_SUMMARY_SQL,
+    "season_summary_by_season": reports.SEASON_SUMMARY_BY_SEASON_SQL,
+    "season_summary_normalized": reports.SEASON_SUMMARY_NORMALIZED_SQL,
+    "raw_season_summary": reports.RAW_SEASON_SUMMARY_SQL,
+    "rush_direction_breakdown": breakdowns.RUSH_DIRECTION_BREAKDOWN_SQL,
+    "ypr_by_team_and_direction": breakdowns.YPR_BY_TEAM_AND_DIRECTION_SQL,
+    "rush_yards_distribution": breakdowns.RUSH_YARDS_DISTRIBUTION_SQL,
+    "formation_usage": breakdowns.FORMATION_USAGE_SQL,
+    "right_guard_runs_by_team": breakdowns.RIGHT_GUARD_RUNS_BY_TEAM_SQL,
+    "shotgun_plays_by_team": breakdowns.SHOTGUN_PLAYS_BY_TEAM_SQL,
+    "sacks_by_team": breakdowns.SACKS_BY_TEAM_SQL,
+    "penalty_yards_by_team": breakdowns.PENALTY_YARDS_BY_TEAM_SQL,
+    "game_team_totals": breakdowns.GAME_TEAM_TOTALS_SQL,
+    "team_season_summary": breakdowns.TEAM_SEASON_SUMMARY_SQL,
+    "daily_league_totals": breakdowns.DAILY_LEAGUE_TOTALS_SQL,
+    "summary_rollup": breakdowns.SUMMARY_ROLLUP_SQL,
+    "distinct_games": breakdowns.DISTINCT_GAMES_SQL,
+    "conference_rush_summary": breakdowns.CONFERENCE_RUSH_SUMMARY_SQL,
+    "duplicate_plays": quality.DUPLICATE_PLAYS_SQL,
+    "penalty_flag_mismatch": quality.PENALTY_FLAG_MISMATCH_SQL,
+    "season_mismatch": quality.SEASON_MISMATCH_SQL,
+    "unknown_team_codes": quality.UNKNOWN_TEAM_CODES_SQL,
+    "raw_field_profile": quality.RAW_FIELD_PROFILE_SQL,
+    "team_ypr_rank": rankings.TEAM_YPR_RANK_SQL,
+    "season_over_season_ypr": rankings.SEASON_OVER_SEASON_YPR_SQL,
+    "cumulative_team_rush_yards": rankings.CUMULATIVE_TEAM_RUSH_YARDS_SQL,
+    "top_rushing_games": rankings.TOP_RUSHING_GAMES_SQL,
+    "lenient_cast": play_files.LENIENT_CAST_SQL,
+    "csv_scan": play_files.CSV_SCAN_SQL,
+    "file_manifest": play_files.FILE_MANIFEST_SQL,
+    "late_files": play_files.LATE_FILES_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", table_folders())
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, folder, name):
+    got = bag(getattr(jobs, name)(spark, folder).collect())
+    assert got == sql_rows(folder, CASES[name])

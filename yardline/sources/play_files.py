@@ -109,7 +109,7 @@ def read_play_files(spark: SparkSession, path: str, header: bool = False) -> Dat
     if not header:
         lines = reader.text(path).select(F.col("value").alias("line"))
         return parse_play_lines(lines)
-    files = reader.option("wholetext", "true").text(path)
+    files = reader.text(path, wholetext=True)
     lines = files.select(F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
     return parse_play_lines(lines.where(F.col("pos") > 0))
 
@@ -151,16 +151,6 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*data.columns, reason.alias("reason"), *PLAY_COLUMNS)
 
 
-def good_and_quarantined(play_csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Splits the latest delivery of every file into typed good plays and quarantined lines."""
-    classified = classify_play_lines(latest_deliveries(play_csv_lines)).select(
-        "file_name", "line_number", "line", "reason", *PLAY_COLUMNS
-    )
-    good = classified.where(F.col("reason").isNull()).select(*PLAY_COLUMNS)
-    bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
-    return good, bad
-
-
 def lenient_cast(raw_plays: DataFrame) -> DataFrame:
     """Typed plays from plays held as text; bad numbers and dates become NULL."""
     return type_plays(raw_plays)
