@@ -76,13 +76,13 @@ def opponent_adjusted_ypr(plays: DataFrame, season: int | None = None) -> DataFr
     centre = weighted.agg(
         (F.sum(F.col("n") * F.col("a_raw")) / F.sum("n")).alias("a_mean"),
         (F.sum(F.col("n") * F.col("d_raw")) / F.sum("n")).alias("d_mean"),
-    )
-    teams = offense.join(defense, "team", "full_outer").crossJoin(centre)
-    result = teams.select(
+    ).first()
+    a_mean, d_mean = F.lit(centre["a_mean"]), F.lit(centre["d_mean"])
+    result = offense.join(defense, "team", "full_outer").select(
         "team",
-        (F.col("a_raw") - F.col("a_mean")).alias("offense_rating"),
-        (F.col("d_raw") - F.col("d_mean")).alias("defense_rating"),
-        (F.lit(fit.intercept) + F.col("d_mean") + F.col("a_raw")).alias("adjusted_ypr"),
+        (F.col("a_raw") - a_mean).alias("offense_rating"),
+        (F.col("d_raw") - d_mean).alias("defense_rating"),
+        (F.lit(fit.intercept) + d_mean + F.col("a_raw")).alias("adjusted_ypr"),
     )
     pairs.unpersist()
     return result

@@ -94,11 +94,14 @@ class FileOnce:
     def new_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The lines of this batch's new files, and the manifest entries for them."""
         first = batch.groupBy("file_name").agg(F.min(F.struct("landed_at", "source_path")).alias("first"))
-        fresh = first.select("file_name", "first.landed_at", "first.source_path").join(
-            self.loaded_before(batch_id), "file_name", "left_anti"
+        fresh = (
+            first.select("file_name", "first.landed_at", "first.source_path")
+            .join(self.loaded_before(batch_id), "file_name", "left_anti")
+            .persist()
         )
         lines = batch.join(fresh.select("file_name", "source_path"), ["file_name", "source_path"], "left_semi")
         return lines, fresh
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
         write_batch_partition(fresh.select("file_name", "landed_at", "source_path"), self.manifest_path, batch_id)
+        fresh.unpersist()

@@ -141,8 +141,13 @@ def season_summary_from_state(spark: SparkSession, state: str) -> DataFrame:
 _GAME_KEYS = T.StructType([T.StructField("game_id", T.LongType()), T.StructField("offense_team", T.StringType())])
 
 
+def _game_month() -> F.Column:
+    # A game id starts with the game's date as yyyymmdd, so its leading digits give yyyymm.
+    return F.floor(F.col("game_id") / F.lit(100_000_000))
+
+
 def _game_totals(spark: SparkSession, state: str) -> KeyedTotals:
-    return KeyedTotals(spark, f"{state.rstrip('/')}/game_totals", _GAME_KEYS, BOX_SCORE_COLUMNS)
+    return KeyedTotals(spark, f"{state.rstrip('/')}/game_totals", _GAME_KEYS, BOX_SCORE_COLUMNS, bucket=_game_month)
 
 
 def stream_game_totals_upsert(
@@ -176,8 +181,12 @@ def week_start(game_date) -> F.Column:
     return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
 
 
+def _week_month() -> F.Column:
+    return F.year("week_start") * 100 + F.month("week_start")
+
+
 def _week_totals(spark: SparkSession, state: str) -> KeyedTotals:
-    return KeyedTotals(spark, f"{state.rstrip('/')}/weekly", _WEEK_KEYS, _WEEK_TOTALS)
+    return KeyedTotals(spark, f"{state.rstrip('/')}/weekly", _WEEK_KEYS, _WEEK_TOTALS, bucket=_week_month)
 
 
 def weekly_totals_stream(

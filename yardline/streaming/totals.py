@@ -1,7 +1,10 @@
 """A persistent table of additive totals keyed by a few columns, updated by upserts.
 
-The table is stored as Parquet, split into hash buckets of its key. An upsert
-rewrites only the buckets its keys fall in: it reads their current rows, adds
+The table is stored as Parquet, split into buckets of its key. The bucket is
+a column of the key chosen by the caller, ideally one that follows time (such
+as the month of the game), so that newly landed files touch a few recent
+buckets and a late file touches only its own. An upsert rewrites only the
+buckets its keys fall in: it reads their current rows, adds
 the new partial totals key by key, writes the result to a staging folder and
 then replaces just those bucket folders. Every rewritten row records the
 batch that wrote it, so a batch replayed after a failure skips the buckets it
@@ -10,7 +13,9 @@ already applied. Keys are never duplicated and NULL is an ordinary key value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,14 +27,17 @@ class KeyedTotals:
         path: str,
         key_schema: T.StructType,
         total_columns: list[str],
+        bucket: Callable[[], Column] | None = None,
         buckets: int = 64,
     ):
+        """``bucket`` builds an integer bucket from the key columns; by default a hash into ``buckets``."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.live = f"{self.path}/live"
         self.keys = [f.name for f in key_schema.fields]
         self.totals = list(total_columns)
         self.buckets = buckets
+        self.bucket_of = bucket
         self.schema = T.StructType(
             [
                 *key_schema.fields,
@@ -40,7 +48,9 @@ class KeyedTotals:
         )
         spark.createDataFrame([], self.schema).write.mode("append").partitionBy("bucket").parquet(self.live)
 
-    def _bucket(self) -> F.Column:
+    def _bucket(self) -> Column:
+        if self.bucket_of is not None:
+            return F.coalesce(self.bucket_of().cast("int"), F.lit(-1))
         if not self.keys:
             return F.lit(0)
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
@@ -53,15 +63,17 @@ class KeyedTotals:
         """Adds ``partials`` (one row per key, additive totals) to the table for ``batch_id``."""
         updates = partials.select(
             *self.keys, *[F.col(c).cast("bigint").alias(c) for c in self.totals]
-        ).withColumn("bucket", self._bucket())
-        # The touched buckets are at most ``buckets`` integers.
+        ).withColumn("bucket", self._bucket()).persist()
+        # The touched buckets: a handful of integers (months, or at most ``buckets`` hashes).
         touched = [r[0] for r in updates.select("bucket").distinct().collect()]
         if not touched:
+            updates.unpersist()
             return
         current = self.spark.read.schema(self.schema).parquet(self.live).where(F.col("bucket").isin(touched))
         applied = [r[0] for r in current.where(F.col("applied_batch") == batch_id).select("bucket").distinct().collect()]
         pending = [b for b in touched if b not in applied]
         if not pending:
+            updates.unpersist()
             return
         merged = (
             current.where(F.col("bucket").isin(pending))
@@ -81,3 +93,4 @@ class KeyedTotals:
             .partitionBy("bucket")
             .parquet(self.live)
         )
+        updates.unpersist()
