@@ -67,21 +67,22 @@ def parse_play_lines(lines: DataFrame, line: str = "line", keep: list[str] | Non
 def latest_deliveries(play_csv_lines: DataFrame) -> DataFrame:
     """For every file name, the lines of its latest delivery, each line number once.
 
-    A file listed twice with the same arrival time is one delivery. The latest
-    arrival per file is a map-side-combined aggregate; the lines are then kept
-    with a semi join on (file, arrival), which adaptive execution can split
-    when one file is very large.
+    A file listed twice with the same arrival time is one delivery, and its
+    repeated rows are exact copies, so a hash-based ``distinct`` removes them.
+    The latest arrival per file is a map-side-combined aggregate; the lines are
+    then kept with a semi join on (file, arrival), which adaptive execution
+    can split when one file is very large.
     """
     latest = play_csv_lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     chosen = play_csv_lines.join(latest, ["file_name", "landed_at"], "left_semi")
-    return chosen.dropDuplicates(["file_name", "landed_at", "line_number"])
+    return chosen.distinct()
 
 
 def first_deliveries(play_csv_lines: DataFrame) -> DataFrame:
     """For every file name, the lines of its first delivery, each line number once."""
     first = play_csv_lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     chosen = play_csv_lines.join(first, ["file_name", "landed_at"], "left_semi")
-    return chosen.dropDuplicates(["file_name", "landed_at", "line_number"])
+    return chosen.distinct()
 
 
 def scan_play_csv_lines(play_csv_lines: DataFrame, header: bool = False) -> DataFrame:
