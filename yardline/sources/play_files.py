@@ -100,19 +100,31 @@ def scan_play_csv_lines(play_csv_lines: DataFrame, header: bool = False) -> Data
 def read_play_files(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Typed plays from a folder (or glob) of play CSV files.
 
-    Without ``header`` the files are read line by line, so large files still
-    split across tasks. With ``header`` each file is read whole to find its
-    first line; play files hold one game delivery each, which bounds their size.
-    The path is resolved when this is called, so a missing folder fails here,
-    before anything that depends on the result is changed.
+    Files are read line by line, so a large file still splits across tasks.
+    With ``header`` the first line of every file is dropped: the lines are
+    then read through Spark's CSV reader configured to take each whole line as
+    one field (no separator, quote or escape character can occur), which drops
+    the first line of each file and nothing else. The path is resolved when
+    this is called, so a missing folder fails here, before anything that
+    depends on the result is changed.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if not header:
         lines = reader.text(path).select(F.col("value").alias("line"))
-        return parse_play_lines(lines)
-    files = reader.text(path, wholetext=True)
-    lines = files.select(F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    return parse_play_lines(lines.where(F.col("pos") > 0))
+    else:
+        lines = (
+            reader.option("header", "true")
+            .option("sep", "\u0001")
+            .option("quote", "\u0000")
+            .option("escape", "\u0000")
+            .option("nullValue", "\u0002")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("maxCharsPerColumn", "-1")
+            .schema("line STRING")
+            .csv(path)
+        )
+    return parse_play_lines(lines)
 
 
 QUARANTINE_REASONS = ("field_count", "bad_number", "bad_date")
