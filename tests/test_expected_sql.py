@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same bag of rows as DuckDB on the same tables."""
+"""Every report with expected-result SQL returns the same bag of rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -56,6 +56,6 @@ CASES = {
 
 @pytest.mark.parametrize("folder", table_folders())
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     got = bag(getattr(jobs, name)(spark, folder).collect())
     assert got == sql_rows(folder, CASES[name])

@@ -224,7 +224,7 @@ def conference_rush_summary(plays: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named plays and teams.
+# Expected-result SQL (DuckDB) over views named plays and teams.
 _YPR = "round(sum(yards) / count(*), 1) + 0.0"
 RUSH_DIRECTION_BREAKDOWN_SQL = (
     f"SELECT rush_direction, count(*) AS runs, sum(yards)::BIGINT AS yards, {_YPR} AS ypr "

@@ -114,7 +114,7 @@ def raw_field_profile(raw_plays: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views named plays, raw_plays and teams.
+# Expected-result SQL (DuckDB) over views named plays, raw_plays and teams.
 DUPLICATE_PLAYS_SQL = "SELECT *, count(*) AS copies FROM plays GROUP BY ALL HAVING count(*) > 1"
 PENALTY_FLAG_MISMATCH_SQL = """
 SELECT 'yards_without_flag' AS kind, count(*) AS plays, coalesce(sum(penalty_yards), 0)::BIGINT AS penalty_yards

@@ -83,7 +83,7 @@ def top_rushing_games(plays: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "game_id", "offense_team", "rush_yards", "rush_attempts")
 
 
-# Reference SQL (DuckDB) over a view named plays.
+# Expected-result SQL (DuckDB) over a view named plays.
 _TEAM_SEASON_YPR = """
 SELECT season_year, offense_team, round(sum(yards) / count(*), 1) + 0.0 AS ypr
 FROM plays WHERE is_rush = 1 {extra} GROUP BY season_year, offense_team

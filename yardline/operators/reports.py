@@ -219,7 +219,7 @@ def raw_season_summary(raw_plays: DataFrame, team: str = DEFAULT_TEAM) -> DataFr
     return season_summary(type_plays(raw_plays), team=team)
 
 
-# Reference SQL (DuckDB) over a view named plays, used to test the reports above.
+# Expected-result SQL (DuckDB) over a view named plays, used to test the reports above.
 TOTAL_SACKS_SQL = "SELECT count(*) AS total_sacks FROM plays WHERE is_sack = 1"
 TOTAL_RUSHING_YARDS_SQL = "SELECT sum(yards)::BIGINT AS total_rushing_yards FROM plays"
 TOTAL_PENALTY_YARDS_SQL = "SELECT sum(penalty_yards)::BIGINT AS total_penalty_yards FROM plays"

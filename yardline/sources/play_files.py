@@ -170,7 +170,7 @@ def lenient_cast(raw_plays: DataFrame) -> DataFrame:
 
 
 def _sql_int(col: str, bits: int) -> str:
-    """Reference conversion of one integer field in DuckDB SQL."""
+    """The lenient conversion of one integer field, as DuckDB SQL for the tests."""
     t = f"trim({col}, ' ')"
     kind = "BIGINT" if bits == 64 else "INTEGER"
     return (
@@ -185,7 +185,7 @@ def _sql_date(col: str) -> str:
 
 
 def _sql_value(raw: str, name: str) -> str:
-    """Reference lenient conversion of the text expression ``raw`` for column ``name``."""
+    """The lenient conversion, as DuckDB SQL, of the text expression ``raw`` for column ``name``."""
     c = f"nullif({raw}, '')"
     if name == "game_id":
         return _sql_int(c, 64)
@@ -200,10 +200,10 @@ def _sql_typed(raw: dict[str, str]) -> str:
     return ", ".join(f"{_sql_value(raw[name], name)} AS {name}" for name in PLAY_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the lenient conversion of raw_plays.
+# Expected-result SQL (DuckDB) for the lenient conversion of raw_plays.
 LENIENT_CAST_SQL = f"SELECT {_sql_typed({n: n for n in PLAY_COLUMNS})} FROM raw_plays"
 
-# Reference SQL (DuckDB) that splits CSV lines with a regular expression, independently of Spark's parser.
+# Expected-result SQL (DuckDB) that splits CSV lines with a regular expression, independently of Spark's parser.
 _SQL_TEXT = "regexp_replace(line, '\\r$', '')"
 _SQL_BLANK = f"{_SQL_TEXT} = ''"
 _SQL_HEADER = f"regexp_replace({_SQL_TEXT}, '^' || chr(65279), '') = '{HEADER_LINE}'"

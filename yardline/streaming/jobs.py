@@ -220,7 +220,7 @@ def weekly_totals_from_state(spark: SparkSession, state: str) -> DataFrame:
     return _week_totals(spark, state).read()
 
 
-# Reference SQL (DuckDB): after every delivery has landed, each job equals its batch
+# Expected-result SQL (DuckDB): after every delivery has landed, each job equals its batch
 # report over the first delivery of every file, header and blank lines skipped.
 _LANDED = f"WITH plays AS ({FIRST_DELIVERY_PLAYS_SQL}) "
 STREAMING_SEASON_SUMMARY_SQL = _LANDED + SEASON_SUMMARY_SQL
