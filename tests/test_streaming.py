@@ -79,3 +79,20 @@ def test_weekly_totals_count_late_files(spark, tmp_path):
         ("2021-09-13", "KC"): (1, 1, 3), ("2021-09-13", "SF"): (1, 1, None),
         ("2021-09-20", "SF"): (1, 1, 5),
     }
+
+
+def test_replayed_batch_is_applied_once(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from yardline.streaming.totals import KeyedTotals
+
+    keys = T.StructType([T.StructField("team", T.StringType())])
+    totals = KeyedTotals(spark, str(tmp_path / "totals"), keys, ["plays"], buckets=4)
+    # Made-up partial totals for two batches; batch 0 is applied twice, as after a crash.
+    first = spark.createDataFrame([("SF", 2), (None, 1)], "team string, plays long")
+    second = spark.createDataFrame([("SF", 3), ("KC", 1)], "team string, plays long")
+    totals.upsert(first, 0)
+    totals.upsert(first, 0)
+    totals.upsert(second, 1)
+    got = {r["team"]: r["plays"] for r in totals.read().collect()}
+    assert got == {"SF": 5, None: 1, "KC": 1}

@@ -84,7 +84,8 @@ class KeyedTotals:
             .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
             .select(*[f.name for f in self.schema.fields])
         )
-        staging = f"{self.path}/staging/batch_id={batch_id}"
+        # One staging folder, rewritten by each batch (and by a replay of it), bounds the state's size.
+        staging = f"{self.path}/staging"
         merged.write.mode("overwrite").parquet(staging)
         (
             self.spark.read.schema(self.schema).parquet(staging)
