@@ -51,8 +51,7 @@ def opponent_adjusted_ypr(plays: DataFrame, season: int | None = None) -> DataFr
         F.concat(F.lit("d:"), "defense_team").alias("d_key"),
     ).cache()
     stages = [
-        StringIndexer(inputCol="o_key", outputCol="o_idx", stringOrderType="alphabetAsc"),
-        StringIndexer(inputCol="d_key", outputCol="d_idx", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCols=["o_key", "d_key"], outputCols=["o_idx", "d_idx"], stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=["o_idx", "d_idx"], outputCols=["o_vec", "d_vec"], dropLast=True),
         VectorAssembler(inputCols=["o_vec", "d_vec"], outputCol="features"),
         LinearRegression(
@@ -61,8 +60,8 @@ def opponent_adjusted_ypr(plays: DataFrame, season: int | None = None) -> DataFr
         ),
     ]
     model = Pipeline(stages=stages).fit(pairs)
-    o_labels = [label[2:] for label in model.stages[0].labels]
-    d_labels = [label[2:] for label in model.stages[1].labels]
+    o_labels = [label[2:] for label in model.stages[0].labelsArray[0]]
+    d_labels = [label[2:] for label in model.stages[0].labelsArray[1]]
     fit = model.stages[-1]
     coef = fit.coefficients.toArray().tolist()
     n_o = max(len(o_labels) - 1, 0)
