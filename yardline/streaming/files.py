@@ -42,7 +42,10 @@ def play_file_stream(
 
     Columns: file_name, landed_at (the file's modification time), source_path
     and line. Files are taken oldest first; ``max_files_per_trigger`` bounds
-    the files per micro-batch.
+    the files per micro-batch. Spark's file source skips files whose
+    modification time is more than ``max_file_age`` older than the newest file
+    it has seen; a landed file carries its arrival time, so late files still
+    count, but raise it if files can land with old timestamps.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
