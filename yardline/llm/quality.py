@@ -6,13 +6,13 @@ run inside the scan, without user functions and without a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.llm.columns import bind
 from yardline.sources.tables import read_table
 
 WINDOW_WORDS = 8
@@ -52,11 +52,6 @@ THRESHOLDS = (
 )
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in windows of eight words that occur at least twice."""
     many = F.size(words) - WINDOW_WORDS
@@ -64,7 +59,7 @@ def _repeated_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         ranked = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("window"), i.alias("at"))))
         again = lambda all_, x, i: (F.get(all_, i - 1)["window"] == x["window"]) | (F.get(all_, i + 1)["window"] == x["window"])
-        starts = _bind(
+        starts = bind(
             ranked, lambda r: F.sort_array(F.transform(F.filter(r, lambda x, i: F.coalesce(again(r, x, i), F.lit(False))), lambda x: x["at"]))
         )
         step = lambda done, at: F.struct(
@@ -77,9 +72,9 @@ def _repeated_words(words: Column) -> Column:
         windows = F.transform(
             F.sequence(F.lit(0), many), lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW_WORDS)])
         )
-        return _bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w)))
+        return bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(w)))
 
-    return F.when(many < 1, 0).otherwise(_bind(F.transform(words, lambda w: F.xxhash64(w)), count))
+    return F.when(many < 1, 0).otherwise(bind(F.transform(words, lambda w: F.xxhash64(w)), count))
 
 
 def measures(text: Column | str) -> Column:
@@ -109,10 +104,10 @@ def measures(text: Column | str) -> Column:
         counts = [parts[group][n].cast("long").alias(n) for group, ns in names.items() for n in ns]
         return F.struct(*counts, *[parts[n].cast("long").alias(n) for n in ("n_symbols", "n_capitals")])
 
-    return _bind(
+    return bind(
         F.struct(
-            _bind(words, of_words).alias("words"),
-            _bind(lines, of_lines).alias("lines"),
+            bind(words, of_words).alias("words"),
+            bind(lines, of_lines).alias("lines"),
             symbols.alias("n_symbols"),
             capitals.alias("n_capitals"),
         ),

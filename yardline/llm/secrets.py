@@ -20,6 +20,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yardline.llm.columns import bind
 from yardline.llm.workspace import free_name, stored
 from yardline.sources.tables import read_table
 
@@ -119,8 +120,8 @@ def _only_strings(branches) -> set[str] | None:
 
 def trigram_index(documents: DataFrame, trigrams: list[str], key: str = "doc_id") -> DataFrame:
     """Postings (trigram, key): the documents whose lower-cased text holds each of ``trigrams``."""
-    text = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
+    wanted = F.array(*map(F.lit, trigrams))
+    held = bind(F.lower("text"), lambda text: F.filter(wanted, lambda trigram: F.contains(text, trigram)))
     return documents.select(F.explode(held).alias("trigram"), F.col(key).alias("key"))
 
 
