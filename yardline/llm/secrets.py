@@ -220,8 +220,8 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     clean = redacted(F.col("text"), F.col(name))
     text = free_name(found, "clean")
     changed = found.withColumn(text, clean)
-    values = {
-        "text": F.col(text),
-        "n_chars": F.when(F.size(name) > 0, F.length(text)).otherwise(F.col("n_chars")).cast(documents.schema["n_chars"].dataType),
-    }
+    values = {"text": F.col(text)}
+    if "n_chars" in documents.columns:
+        kind = documents.schema["n_chars"].dataType
+        values["n_chars"] = F.when(F.size(name) > 0, F.length(text)).otherwise(F.col("n_chars")).cast(kind)
     return changed.select([values.get(c, F.col(c)).alias(c) for c in documents.columns])

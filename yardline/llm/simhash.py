@@ -251,7 +251,17 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_of_group(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest ``doc_id``."""
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Of rows that repeat both ``doc_id`` and text, one is kept. Rows without a
+    ``doc_id`` can't be told apart and are all kept.
+    """
     groups = near_duplicate_groups(documents)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    first = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), "first")
+    kept = documents.join(first.where("count = 1"), "doc_id", "left_semi").select(documents.columns)
+    repeated = first.where("count > 1")
+    if not repeated.isEmpty():
+        copies = documents.join(repeated, "doc_id", "left_semi").select(documents.columns)
+        kept = kept.unionByName(copies.dropDuplicates(["doc_id", "text"]))
+    unnamed = documents.where("doc_id IS NULL")
+    return kept if unnamed.isEmpty() else kept.unionByName(unnamed)
