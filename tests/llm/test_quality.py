@@ -35,7 +35,7 @@ def test_measures(spark):
 
 def test_verdicts(spark):
     clean = " ".join("the " + prose(k, 3) for k in range(12))
-    texts = [clean, prose(1, 60), clean.upper(), clean.replace(" ", "## "), "the a of in " * 20, "the river", None, "\n".join([clean, *["of it"] * 5])]
+    texts = [clean, prose(1, 60), clean.upper(), clean + " " + "#" * 12, "the a of in " * 20, "the river", None, "\n".join([clean, *["of it"] * 5])]
     got = by_id(judge(documents(spark, texts)))
     assert [got[i].failed_rules for i in range(1, 9)] == [
         [], ["stop_words"], ["capitals"], ["symbols"], ["repeated_passages", "few_distinct_words"], ["too_short"], ["too_short"], ["repeated_lines"],

@@ -258,7 +258,8 @@ def keep_first_of_group(documents: DataFrame) -> DataFrame:
     """
     groups = near_duplicate_groups(documents)
     first = stored(groups.where("doc_id = component_id").groupBy("doc_id").count(), "first")
-    kept = documents.join(first.where("count = 1"), "doc_id", "left_semi").select(documents.columns)
+    # Their ids grow with the documents, so they are never broadcast, however few they seem.
+    kept = documents.join(first.where("count = 1").hint("merge"), "doc_id", "left_semi").select(documents.columns)
     repeated = first.where("count > 1")
     if not repeated.isEmpty():
         copies = documents.join(repeated, "doc_id", "left_semi").select(documents.columns)
