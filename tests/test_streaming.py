@@ -87,7 +87,7 @@ def test_replayed_batch_is_applied_once(spark, tmp_path):
     from yardline.streaming.totals import KeyedTotals
 
     keys = T.StructType([T.StructField("team", T.StringType())])
-    totals = KeyedTotals(spark, str(tmp_path / "totals"), keys, ["plays"], buckets=4)
+    totals = KeyedTotals(spark, str(tmp_path / "totals"), keys, ["plays"])
     # Made-up partial totals for two batches; batch 0 is applied twice, as after a crash.
     first = spark.createDataFrame([("SF", 2), (None, 1)], "team string, plays long")
     second = spark.createDataFrame([("SF", 3), ("KC", 1)], "team string, plays long")

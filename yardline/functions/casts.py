@@ -8,6 +8,8 @@ stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,8 @@ from pyspark.sql import types as T
 from yardline.schema import PLAY_FIELDS
 
 # A decimal number with an optional sign and an optional fraction: 7, +7, -7.5, 07, 7., .5
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +40,7 @@ def lenient_integer(c: Column | str, dtype: T.DataType = T.IntegerType()) -> Col
     """
     text = F.trim(_col(c))
     # Drop a leading '+' and any fraction; what is left is the whole part with its sign.
-    whole = F.regexp_replace(text, r"^\+|\.[0-9]*$", "")
+    whole = F.regexp_replace(text, r"^\+|\.[0-9]*\z", "")
     whole = F.when(whole.isin("", "-"), F.lit("0")).otherwise(whole)
     return F.when(text.rlike(NUMBER_PATTERN), whole.try_cast(dtype))
 
@@ -72,11 +74,12 @@ def type_plays(raw: DataFrame) -> DataFrame:
 
 def normalized_text(c: Column | str) -> Column:
     """Upper case, outer white space removed and inner runs of it made one space."""
-    return F.upper(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
+    return F.upper(F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " ")))
 
 
 def normalize_value(value: str | None) -> str | None:
     """``normalized_text`` for a Python parameter value."""
     if value is None:
         return None
-    return " ".join(value.split()).upper()
+    # Spark's white space lacks the four separators that Python's has.
+    return re.sub(r"[^\S\x1c-\x1f]+", " ", value).strip(" ").upper()

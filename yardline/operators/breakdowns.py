@@ -178,6 +178,7 @@ def summary_rollup(plays: DataFrame) -> DataFrame:
     """Totals per (season, offense), per season and overall, from one rollup.
 
     ``grouping_id`` tells a subtotal apart from a group whose value is NULL.
+    The overall row is there without any plays, too.
     """
     rush = flag_set("is_rush")
     level = (
@@ -185,21 +186,31 @@ def summary_rollup(plays: DataFrame) -> DataFrame:
         .when(F.grouping_id() == 1, F.lit("season"))
         .otherwise(F.lit("all"))
     )
-    return plays.rollup("season_year", "offense_team").agg(
+    found = plays.rollup("season_year", "offense_team").agg(
         level.alias("level"),
         F.count(F.lit(1)).alias("plays"),
         count_where(rush).alias("rush_attempts"),
         total_where("yards", rush).alias("rush_yards"),
         count_where(flag_set("is_sack")).alias("sacks"),
-    ).select("level", "season_year", "offense_team", "plays", "rush_attempts", "rush_yards", "sacks")
+    )
+    return _with_overall_row(found, ["plays", "rush_attempts", "sacks"]).select(
+        "level", "season_year", "offense_team", "plays", "rush_attempts", "rush_yards", "sacks"
+    )
+
+
+def _with_overall_row(found: DataFrame, counts: list[str]) -> DataFrame:
+    """``found`` with a row of level 'all' even if it is empty, where counts are 0."""
+    overall = found.sparkSession.createDataFrame([("all",)], "overall string")
+    filled = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts}
+    joined = found.join(overall, F.col("level") == F.col("overall"), "full_outer")
+    return joined.withColumns({"level": F.coalesce("level", "overall"), **filled})
 
 
 def distinct_games(plays: DataFrame) -> DataFrame:
     """Exact distinct games per season and overall; a game in two seasons counts once overall."""
     level = F.when(F.grouping_id() == 0, F.lit("season")).otherwise(F.lit("all"))
-    return plays.rollup("season_year").agg(
-        level.alias("level"), F.count_distinct("game_id").alias("games")
-    ).select("level", "season_year", "games")
+    found = plays.rollup("season_year").agg(level.alias("level"), F.count_distinct("game_id").alias("games"))
+    return _with_overall_row(found, ["games"]).select("level", "season_year", "games")
 
 
 def conference_rush_summary(plays: DataFrame, teams: DataFrame) -> DataFrame:

@@ -105,13 +105,15 @@ def raw_field_profile(raw_plays: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for name, dtype in reversed(PLAY_FIELDS):
         bad = F.when(F.col("column_name") == name, is_unconvertible(F.col("value"), dtype)).otherwise(bad)
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_values"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).cast("bigint").alias("empty_values"),
         F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).cast("bigint").alias("bad_values"),
         F.count("value").alias("distinct_values"),
     )
+    names = raw_plays.sparkSession.createDataFrame([(name,) for name in PLAY_COLUMNS], "column_name string")
+    return names.join(found, "column_name", "left").na.fill(0)
 
 
 # Expected-result SQL (DuckDB) over views named plays, raw_plays and teams.

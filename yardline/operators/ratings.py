@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardline.functions.metrics import flag_set, rounded_ratio, total
+from yardline.operators.quality import implied_season
 
 
 def _effects(spark, labels: list[str], coefficients: list[float], name: str) -> DataFrame:
@@ -26,6 +27,18 @@ def _effects(spark, labels: list[str], coefficients: list[float], name: str) ->
     return spark.createDataFrame(list(zip(labels, values)), f"team string, {name} double")
 
 
+def _unadjusted(pairs: DataFrame) -> DataFrame:
+    """Ratings of 0 for the only offense and the only defense."""
+    codes = pairs.select(F.explode(F.array_distinct(F.array("offense_team", "defense_team"))).alias("team"), "offense_team", "defense_team", "mean_yards")
+    zero = lambda side: F.when(F.col("team") == F.col(side), 0.0)
+    return codes.select(
+        "team",
+        zero("offense_team").alias("offense_rating"),
+        zero("defense_team").alias("defense_rating"),
+        F.when(F.col("team") == F.col("offense_team"), F.col("mean_yards")).alias("adjusted_ypr"),
+    )
+
+
 def opponent_adjusted_ypr(plays: DataFrame, season: int | None = None) -> DataFrame:
     """Offense and defense run ratings adjusted for opponents, and adjusted yards per run.
 
@@ -50,18 +63,27 @@ def opponent_adjusted_ypr(plays: DataFrame, season: int | None = None) -> DataFr
         F.concat(F.lit("o:"), "offense_team").alias("o_key"),
         F.concat(F.lit("d:"), "defense_team").alias("d_key"),
     ).cache()
+    codes = pairs.agg(F.count_distinct("o_key").alias("o"), F.count_distinct("d_key").alias("d")).first()
+    if not codes["o"]:
+        return spark.createDataFrame([], "team string, offense_rating double, defense_rating double, adjusted_ypr double")
+    # A side with a single code has nothing to compare it with; its effect is 0.
+    sides = [side for side in "od" if codes[side] > 1]
+    if not sides:
+        return _unadjusted(pairs)
+    names = lambda suffix: [f"{side}_{suffix}" for side in sides]
     stages = [
-        StringIndexer(inputCols=["o_key", "d_key"], outputCols=["o_idx", "d_idx"], stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=["o_idx", "d_idx"], outputCols=["o_vec", "d_vec"], dropLast=True),
-        VectorAssembler(inputCols=["o_vec", "d_vec"], outputCol="features"),
+        StringIndexer(inputCols=names("key"), outputCols=names("idx"), stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=names("idx"), outputCols=names("vec"), dropLast=True),
+        VectorAssembler(inputCols=names("vec"), outputCol="features"),
         LinearRegression(
             labelCol="mean_yards", weightCol="n", featuresCol="features", fitIntercept=True,
             standardization=False, regParam=0.0, solver="normal", tol=1e-12, maxIter=1000,
         ),
     ]
     model = Pipeline(stages=stages).fit(pairs)
-    o_labels = [label[2:] for label in model.stages[0].labelsArray[0]]
-    d_labels = [label[2:] for label in model.stages[0].labelsArray[1]]
+    found = dict(zip(sides, model.stages[0].labelsArray))
+    labels = {side: found.get(side) or [pairs.first()[f"{side}_key"]] for side in "od"}
+    o_labels, d_labels = ([label[2:] for label in labels[side]] for side in "od")
     fit = model.stages[-1]
     coef = fit.coefficients.toArray().tolist()
     n_o = max(len(o_labels) - 1, 0)
@@ -95,47 +117,43 @@ def rush_yards_forecast(
 ) -> DataFrame:
     """Expected yards on an offense's next run, from its latest season of runs.
 
-    Each run with known yards is weighted by recency, halving every
-    ``half_life_days`` before the team's last game day of the season. The
-    weighted mean is shrunk toward the league mean of that season with the
-    weight of ``prior_runs`` runs, so a team with few runs is pulled toward the
-    league. Also returns the season's runs and its plain yards per run.
+    A run belongs to the season that its game date falls in. Runs with known
+    yards are weighted by recency, halving every ``half_life_days`` before the
+    team's last game day of the season. The weighted mean is shrunk toward the
+    league mean of that season with the weight of ``prior_runs`` runs, so a
+    team with few runs is pulled toward the league. Also returns the season's
+    runs and its plain yards per run.
+
+    Plays are scanned once and reduced to one row per offense and game day.
     """
-    runs = plays.where(
-        flag_set("is_rush")
-        & F.col("offense_team").isNotNull()
-        & F.col("season_year").isNotNull()
-        & F.col("game_date").isNotNull()
-    )
-    if team is not None:
-        runs = runs.where(F.col("offense_team") == F.lit(team))
-    league = (
-        plays.where(flag_set("is_rush") & F.col("season_year").isNotNull())
-        .groupBy("season_year")
-        .agg(F.avg("yards").alias("league_mean"))
+    days = (
+        plays.where(flag_set("is_rush") & F.col("game_date").isNotNull())
+        .groupBy("offense_team", implied_season("game_date").alias("season_year"), "game_date")
+        .agg(F.count(F.lit(1)).alias("runs"), F.count("yards").alias("known"), total("yards").alias("yards"))
     )
-    per_team = Window.partitionBy("offense_team")
-    team_seasons = (
-        runs.groupBy("offense_team", "season_year")
-        .agg(F.max("game_date").alias("last_day"), F.count(F.lit(1)).alias("runs"), total("yards").alias("yards"))
-        .withColumn("latest", F.max("season_year").over(per_team))
-        .where(F.col("season_year") == F.col("latest"))
+    league = Window.partitionBy("season_year")
+    mean = F.sum("yards").over(league) / F.nullif(F.sum("known").over(league), F.lit(0))
+    offense = Window.partitionBy("offense_team")
+    season = Window.partitionBy("offense_team", "season_year")
+    recent = (
+        days.withColumn("league_mean", mean)
+        .where(F.col("offense_team").isNotNull())
+        .withColumn("latest", F.max("season_year").over(offense))
+        .where("season_year = latest")
+        .withColumn("age", F.datediff(F.max("game_date").over(season), "game_date"))
+        .withColumn("weight", F.pow(F.lit(0.5), F.col("age") / F.lit(half_life_days)))
     )
-    age = F.datediff(F.col("last_day"), F.col("game_date"))
-    weight = F.pow(F.lit(0.5), age / F.lit(half_life_days))
-    weighted = (
-        runs.where(F.col("yards").isNotNull())
-        .join(team_seasons.select("offense_team", "season_year", "last_day"), ["offense_team", "season_year"])
-        .groupBy("offense_team", "season_year")
-        .agg(F.sum(weight * F.col("yards")).alias("wy"), F.sum(weight).alias("w"))
-    )
-    joined = team_seasons.join(weighted, ["offense_team", "season_year"], "left").join(
-        league, "season_year", "left"
-    )
-    forecast = (F.coalesce(F.col("wy"), F.lit(0.0)) + F.lit(prior_runs) * F.col("league_mean")) / (
-        F.coalesce(F.col("w"), F.lit(0.0)) + F.lit(prior_runs)
+    if team is not None:
+        recent = recent.where(F.col("offense_team") == F.lit(team))
+    sums = recent.groupBy("offense_team", "season_year").agg(
+        F.sum("runs").alias("runs"),
+        total("yards").alias("yards"),
+        F.coalesce(F.sum(F.col("weight") * F.col("yards")), F.lit(0.0)).alias("weighted_yards"),
+        F.sum(F.col("weight") * F.col("known")).alias("weighted_runs"),
+        F.first("league_mean").alias("league_mean"),
     )
-    return joined.select(
+    forecast = (F.col("weighted_yards") + prior_runs * F.col("league_mean")) / (F.col("weighted_runs") + prior_runs)
+    return sums.select(
         "offense_team",
         "season_year",
         "runs",

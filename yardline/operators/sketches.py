@@ -50,6 +50,8 @@ def approx_top_offenses(plays: DataFrame, share: float = 0.05, slack: float = 0.
     size the sketch bounds. Codes below ``share`` are then dropped, so every
     reported count is exact.
     """
+    if share < 1e-4:
+        raise ValueError("a share below 0.0001 needs more counters than the sketch keeps; count exactly instead")
     support = max(share - slack, 1e-4)
     sketch = plays.freqItems(["offense_team"], support)
     candidates = sketch.select(F.explode(sketch.columns[0]).alias("candidate")).where(

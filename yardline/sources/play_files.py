@@ -22,6 +22,8 @@ from yardline.schema import HEADER_LINE, INT_COLUMNS, PLAY_COLUMNS, PLAY_FIELDS,
 
 _BAD_SHAPE = "_field_count_mismatch"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD_SHAPE}
+# A quoted field with a backslash-escaped quote; in an unquoted field the same characters are plain text.
+_ESCAPED_IN_QUOTES = r'''(?:^|,)"(?:[^"\\]|""|\\[^"])*\\"'''
 _PARSE_DDL = f"{RAW_DDL}, {_BAD_SHAPE} STRING"
 
 
@@ -47,7 +49,8 @@ def split_fields(line: Column | str) -> Column:
     The marker field holds the line when it does not split into exactly
     fourteen fields, and NULL otherwise.
     """
-    normalized = F.regexp_replace(line_text(line), r'\\"', '""')
+    text = line_text(line)
+    normalized = F.when(text.rlike(_ESCAPED_IN_QUOTES), F.regexp_replace(text, r'\\"', '""')).otherwise(text)
     return F.from_csv(normalized, _PARSE_DDL, _CSV_OPTIONS)
 
 

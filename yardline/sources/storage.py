@@ -71,13 +71,15 @@ def export_plays_csv(spark: SparkSession, plays: DataFrame, path: str) -> DataFr
 def write_plays_by_season(plays: DataFrame, path: str) -> None:
     """Writes plays as Parquet with one sub-folder per season_year, replacing earlier output.
 
-    Each task writes its own rows into the season folders they belong to, with
-    no shuffle, so a season holding a large share of all plays is still
-    written by every task in parallel. NULL seasons get their own folder.
+    Rows are dealt out by season into parts of even size, so a large season is
+    written by many tasks and a small one is a single file. NULL seasons get
+    their own folder.
     """
     (
         plays.select(*PLAY_COLUMNS)
+        .hint("rebalance", "season_year")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("season_year")
         .parquet(path)
     )

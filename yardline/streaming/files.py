@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from yardline.sources.play_files import is_blank, is_header, parse_play_lines
 from yardline.schema import PLAY_COLUMNS
 
+ANY_AGE = "36500d"
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -36,7 +38,7 @@ def play_file_stream(
     spark: SparkSession,
     landing: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str = "7d",
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """A stream of the lines of files landing under ``landing``.
 
@@ -44,8 +46,9 @@ def play_file_stream(
     and line. Files are taken oldest first; ``max_files_per_trigger`` bounds
     the files per micro-batch. Spark's file source skips files whose
     modification time is more than ``max_file_age`` older than the newest file
-    it has seen; a landed file carries its arrival time, so late files still
-    count, but raise it if files can land with old timestamps.
+    it has seen. The default skips none; the source then remembers every file,
+    which takes driver memory for each. A shorter age bounds that memory where
+    files never land with old timestamps.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
@@ -96,7 +99,8 @@ class FileOnce:
 
     def new_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The lines of this batch's new files, and the manifest entries for them."""
-        first = batch.groupBy("file_name").agg(F.min(F.struct("landed_at", "source_path")).alias("first"))
+        files = batch.select("file_name", "landed_at", "source_path").distinct()
+        first = files.groupBy("file_name").agg(F.min(F.struct("landed_at", "source_path")).alias("first"))
         fresh = (
             first.select("file_name", "first.landed_at", "first.source_path")
             .join(self.loaded_before(batch_id), "file_name", "left_anti")

@@ -29,9 +29,12 @@ from yardline.operators.breakdowns import BOX_SCORE_COLUMNS, GAME_TEAM_TOTALS_SQ
 from yardline.operators.reports import DEFAULT_TEAM, SEASON_SUMMARY_SQL, SUMMARY_COLUMNS, metric_rules
 from yardline.sources.play_files import FIRST_DELIVERY_PLAYS_SQL
 from yardline.schema import PLAY_COLUMNS, SCHEMA
-from yardline.streaming.files import FileOnce, parse_data_lines, play_file_stream, write_batch_partition
+from yardline.streaming.files import ANY_AGE, FileOnce, parse_data_lines, play_file_stream, write_batch_partition
 from yardline.streaming.totals import KeyedTotals
 
+# A first run over a long backlog works through it in batches of this many files.
+FILES_PER_BATCH = 1000
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -42,6 +45,7 @@ def _run(
     handle: BatchHandler,
     max_files_per_trigger: int | None,
     trigger: dict | None,
+    max_file_age: str,
 ) -> StreamingQuery:
     once = FileOnce(spark, state)
 
@@ -52,7 +56,7 @@ def _run(
         once.commit(fresh, batch_id)
         batch.unpersist()
 
-    stream = play_file_stream(spark, landing, max_files_per_trigger)
+    stream = play_file_stream(spark, landing, max_files_per_trigger, max_file_age)
     return (
         stream.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state.rstrip('/')}/checkpoint")
@@ -65,8 +69,9 @@ def incremental_file_load(
     spark: SparkSession,
     landing: str,
     state: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Appends the plays of every newly landed file, each file name exactly once."""
     target = f"{state.rstrip('/')}/plays"
@@ -74,7 +79,7 @@ def incremental_file_load(
     def handle(plays: DataFrame, batch_id: int) -> None:
         write_batch_partition(plays, target, batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger)
+    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
 
 
 def loaded_plays(spark: SparkSession, state: str) -> DataFrame:
@@ -105,7 +110,7 @@ def _summary_parts(plays: DataFrame, team: str) -> DataFrame:
 
 
 def _summary_totals(spark: SparkSession, state: str) -> KeyedTotals:
-    return KeyedTotals(spark, f"{state.rstrip('/')}/summary", T.StructType([]), _SUMMARY_PARTS, buckets=1)
+    return KeyedTotals(spark, f"{state.rstrip('/')}/summary", T.StructType([]), _SUMMARY_PARTS)
 
 
 def streaming_season_summary(
@@ -113,8 +118,9 @@ def streaming_season_summary(
     landing: str,
     state: str,
     team: str = DEFAULT_TEAM,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Keeps the six season totals current as play files land."""
     totals = _summary_totals(spark, state)
@@ -122,7 +128,7 @@ def streaming_season_summary(
     def handle(plays: DataFrame, batch_id: int) -> None:
         totals.upsert(_summary_parts(plays, team), batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger)
+    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
 
 
 def season_summary_from_state(spark: SparkSession, state: str) -> DataFrame:
@@ -141,21 +147,17 @@ def season_summary_from_state(spark: SparkSession, state: str) -> DataFrame:
 _GAME_KEYS = T.StructType([T.StructField("game_id", T.LongType()), T.StructField("offense_team", T.StringType())])
 
 
-def _game_month() -> F.Column:
-    # A game id starts with the game's date as yyyymmdd, so its leading digits give yyyymm.
-    return F.floor(F.col("game_id") / F.lit(100_000_000))
-
-
 def _game_totals(spark: SparkSession, state: str) -> KeyedTotals:
-    return KeyedTotals(spark, f"{state.rstrip('/')}/game_totals", _GAME_KEYS, BOX_SCORE_COLUMNS, bucket=_game_month)
+    return KeyedTotals(spark, f"{state.rstrip('/')}/game_totals", _GAME_KEYS, BOX_SCORE_COLUMNS)
 
 
 def stream_game_totals_upsert(
     spark: SparkSession,
     landing: str,
     state: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Upserts per-game, per-offense box-score totals from each newly landed file."""
     totals = _game_totals(spark, state)
@@ -163,7 +165,7 @@ def stream_game_totals_upsert(
     def handle(plays: DataFrame, batch_id: int) -> None:
         totals.upsert(plays.groupBy("game_id", "offense_team").agg(*_box_score()), batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger)
+    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
 
 
 def game_totals_from_state(spark: SparkSession, state: str) -> DataFrame:
@@ -181,20 +183,17 @@ def week_start(game_date) -> F.Column:
     return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
 
 
-def _week_month() -> F.Column:
-    return F.year("week_start") * 100 + F.month("week_start")
-
-
 def _week_totals(spark: SparkSession, state: str) -> KeyedTotals:
-    return KeyedTotals(spark, f"{state.rstrip('/')}/weekly", _WEEK_KEYS, _WEEK_TOTALS, bucket=_week_month)
+    return KeyedTotals(spark, f"{state.rstrip('/')}/weekly", _WEEK_KEYS, _WEEK_TOTALS)
 
 
 def weekly_totals_stream(
     spark: SparkSession,
     landing: str,
     state: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Upserts weekly plays and rushing totals per offense, by game date, late files included."""
     totals = _week_totals(spark, state)
@@ -212,7 +211,7 @@ def weekly_totals_stream(
         )
         totals.upsert(weekly, batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger)
+    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
 
 
 def weekly_totals_from_state(spark: SparkSession, state: str) -> DataFrame:

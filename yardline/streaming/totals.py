@@ -1,97 +1,42 @@
-"""A persistent table of additive totals keyed by a few columns, updated by upserts.
+"""A persistent table of additive totals keyed by a few columns.
 
-The table is stored as Parquet, split into buckets of its key. The bucket is
-a column of the key chosen by the caller, ideally one that follows time (such
-as the month of the game), so that newly landed files touch a few recent
-buckets and a late file touches only its own. An upsert rewrites only the
-buckets its keys fall in: it reads their current rows, adds
-the new partial totals key by key, writes the result to a staging folder and
-then replaces just those bucket folders. Every rewritten row records the
-batch that wrote it, so a batch replayed after a failure skips the buckets it
-already applied. Keys are never duplicated and NULL is an ordinary key value.
+Each batch stores the totals that it adds, in a folder of its own; reading
+sums the batches key by key. No batch touches what another has stored, so a
+crash at any point costs nothing: the batch is applied again and replaces only
+its own folder. NULL is an ordinary key value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from yardline.streaming.files import write_batch_partition
+
 
 class KeyedTotals:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key_schema: T.StructType,
-        total_columns: list[str],
-        bucket: Callable[[], Column] | None = None,
-        buckets: int = 64,
-    ):
-        """``bucket`` builds an integer bucket from the key columns; by default a hash into ``buckets``."""
+    def __init__(self, spark: SparkSession, path: str, key_schema: T.StructType, total_columns: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.live = f"{self.path}/live"
         self.keys = [f.name for f in key_schema.fields]
         self.totals = list(total_columns)
-        self.buckets = buckets
-        self.bucket_of = bucket
         self.schema = T.StructType(
             [
                 *key_schema.fields,
                 *[T.StructField(c, T.LongType()) for c in self.totals],
-                T.StructField("applied_batch", T.LongType()),
-                T.StructField("bucket", T.IntegerType()),
+                T.StructField("batch_id", T.LongType()),
             ]
         )
-        spark.createDataFrame([], self.schema).write.mode("append").partitionBy("bucket").parquet(self.live)
-
-    def _bucket(self) -> Column:
-        if self.bucket_of is not None:
-            return F.coalesce(self.bucket_of().cast("int"), F.lit(-1))
-        if not self.keys:
-            return F.lit(0)
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        # An empty write creates the folder, so totals can be read before the first batch.
+        spark.createDataFrame([], self.schema).write.mode("append").partitionBy("batch_id").parquet(self.path)
 
     def read(self) -> DataFrame:
         """The current totals, one row per key."""
-        return self.spark.read.schema(self.schema).parquet(self.live).select(*self.keys, *self.totals)
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        return stored.groupBy(*self.keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in self.totals])
 
     def upsert(self, partials: DataFrame, batch_id: int) -> None:
-        """Adds ``partials`` (one row per key, additive totals) to the table for ``batch_id``."""
-        updates = partials.select(
-            *self.keys, *[F.col(c).cast("bigint").alias(c) for c in self.totals]
-        ).withColumn("bucket", self._bucket()).persist()
-        # The touched buckets: a handful of integers (months, or at most ``buckets`` hashes).
-        touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-        if not touched:
-            updates.unpersist()
-            return
-        current = self.spark.read.schema(self.schema).parquet(self.live).where(F.col("bucket").isin(touched))
-        applied = [r[0] for r in current.where(F.col("applied_batch") == batch_id).select("bucket").distinct().collect()]
-        pending = [b for b in touched if b not in applied]
-        if not pending:
-            updates.unpersist()
-            return
-        merged = (
-            current.where(F.col("bucket").isin(pending))
-            .select(*self.keys, *self.totals, "bucket")
-            .unionByName(updates.where(F.col("bucket").isin(pending)))
-            .groupBy("bucket", *self.keys)
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in self.totals])
-            .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-            .select(*[f.name for f in self.schema.fields])
-        )
-        # One staging folder, rewritten by each batch (and by a replay of it), bounds the state's size.
-        staging = f"{self.path}/staging"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            self.spark.read.schema(self.schema).parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.live)
-        )
-        updates.unpersist()
+        """Adds ``partials`` (additive totals by key) for ``batch_id``, once, however often it is applied."""
+        columns = [F.col(c).cast("bigint").alias(c) for c in self.totals]
+        write_batch_partition(partials.select(*self.keys, *columns), self.path, batch_id)
