@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.llm.workspace import new_folder
+from yardline.llm.workspace import new_folder, stored
 from yardline.sources.tables import read_table
 
 RECORD_END = "\r\n\r\n"
@@ -53,13 +53,10 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html")).withColumn("digest", sha1_base32(F.col("html")))
-    repeated = (
-        rows.where(F.octet_length("html") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select("digest", "first")
-    )
+    counted = rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
+    repeated = counted.agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    # Stored first, so that Spark knows its size and moves the pages only if it is large.
+    repeated = stored(repeated.select("digest", "first"), "repeated")
     record = _record(F.col("page_id") != F.col("first"))
     (
         rows.join(repeated, "digest", "left")
