@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 import string
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 500_000
 WORD_TOKENIZER = "word_bpe_49k.json"
 SYMBOLS = string.punctuation.replace("'", "")
 
@@ -24,7 +24,7 @@ class WordTokenizer:
 
     Such a tokenizer gives each word the same ids wherever it stands, so the
     ids of a text are those of its words in order, and "Word," needs no more
-    than "word" and ",". Up to ``WORDS_KEPT`` words stay in memory.
+    than "word" and ",". At most twice ``WORDS_KEPT`` words stay in memory.
     """
 
     def __init__(self, path: str):
@@ -33,8 +33,11 @@ class WordTokenizer:
         parts = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in (" Ab,\n\nb ", "ab", ",", "b")]
         if parts[0] != parts[1] + parts[2] + parts[3]:
             raise ValueError(f"{path} doesn't encode words independently")
+        self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
+        self.older_parts: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers, without special tokens; none for null."""
@@ -42,16 +45,30 @@ class WordTokenizer:
         new = set(words).difference(self.words)
         if new:
             if len(self.words) + len(new) > WORDS_KEPT:
-                self.words, self.parts = {}, {"": b""}
+                # Words that are still in use come back from the older half without being encoded again.
+                self.older_words, self.words = self.words, {}
+                self.older_parts, self.parts = self.parts, {}
                 new = set(words)
             self._learn(new)
         return b"".join(map(self.words.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
-        split = {word: _letters_and_symbols(word) for word in words}
-        new = list({part for parts in split.values() for part in parts}.difference(self.parts))
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = np.array(encoding.ids, "<u4").tobytes()
+        older = self.older_words.keys() & words if self.older_words else ()
+        for word in older:
+            self.words[word] = self.older_words[word]
+        split = {word: _letters_and_symbols(word) for word in words.difference(older)}
+        new = []
+        for part in {part for parts in split.values() for part in parts}.difference(self.parts):
+            if part in self.older_parts:
+                self.parts[part] = self.older_parts[part]
+            else:
+                new.append(part)
+        # ASCII letters need no normalizing or splitting, so they go straight to the model.
+        other = [part for part in new if not (part.isascii() and part.isalpha())]
+        for part in set(new).difference(other):
+            self.parts[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+        for part, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.parts[part] = array("I", encoding.ids).tobytes()
         for word, (letters, symbols) in split.items():
             self.words[word] = self.parts[letters] + self.parts[symbols]
 
