@@ -23,7 +23,7 @@ from yardline.schema import HEADER_LINE, INT_COLUMNS, PLAY_COLUMNS, PLAY_FIELDS,
 _BAD_SHAPE = "_field_count_mismatch"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD_SHAPE}
 # A quoted field with a backslash-escaped quote; in an unquoted field the same characters are plain text.
-_ESCAPED_IN_QUOTES = r'''(?:^|,)"(?:[^"\\]|""|\\[^"])*\\"'''
+_ESCAPED_IN_QUOTES = r'''(?:^|,)"(?:[^"\\]++|""|\\[^"])*+\\"'''
 _PARSE_DDL = f"{RAW_DDL}, {_BAD_SHAPE} STRING"
 
 
