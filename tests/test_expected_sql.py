@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import table_folders
 from tests.helpers import bag, sql_rows
 from yardline.operators import breakdowns, quality, rankings, reports
-from yardline.plans import jobs
+from yardline.plans import deliveries, jobs
 from yardline.sources import play_files
 
 CASES = {
@@ -51,6 +51,8 @@ CASES = {
     "csv_scan": play_files.CSV_SCAN_SQL,
     "file_manifest": play_files.FILE_MANIFEST_SQL,
     "late_files": play_files.LATE_FILES_SQL,
+    "player_rushing_totals": breakdowns.PLAYER_RUSHING_TOTALS_SQL,
+    "table_file_reconciliation": deliveries.TABLE_FILE_RECONCILIATION_SQL,
 }
 
 

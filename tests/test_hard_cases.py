@@ -109,3 +109,10 @@ def test_a_second_write_by_season_replaces_the_first(spark, tmp_path, mode):
 def test_a_share_too_small_for_the_sketch_is_refused(spark):
     with pytest.raises(ValueError, match="count exactly"):
         sketches.approx_top_offenses(plays(spark, []), share=1e-5)
+
+
+def test_export_keeps_line_breaks(spark, tmp_path):
+    texts = ["two\nlines", "a\r\nb", "c\rd", ' "q",\n ', "", None, "\n"]
+    plays = spark.createDataFrame([tuple(t if f.name == "description" else None for f in SCHEMA) for t in texts], SCHEMA)
+    back = storage.export_plays_csv(spark, plays, str(tmp_path / "out"))
+    assert sorted((r.description for r in back.collect()), key=repr) == sorted(texts, key=repr)

@@ -9,6 +9,7 @@ stay inside whole-stage code generation.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from yardline.schema import PLAY_FIELDS
 
 # A decimal number with an optional sign and an optional fraction: 7, +7, -7.5, 07, 7., .5
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE = "yyyy-MM-dd"
+_DATE_FIELDS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
 
 
 def _col(c: Column | str) -> Column:
@@ -45,19 +47,37 @@ def lenient_integer(c: Column | str, dtype: T.DataType = T.IntegerType()) -> Col
     return F.when(text.rlike(NUMBER_PATTERN), whole.try_cast(dtype))
 
 
-def lenient_date(c: Column | str) -> Column:
-    """ISO ``yyyy-MM-dd`` text gives that date; any other text gives NULL."""
+def _date_pattern(date_format: str) -> str:
+    """A pattern for whole texts in ``date_format``, with the groups y, M and d."""
+    parts = re.findall(r"([yMd])(\1*)|([^yMd]+)", date_format)
+    letters = [letter for letter, _, _ in parts if letter]
+    if sorted(letters) != ["M", "d", "y"] or any(x and x + more not in _DATE_FIELDS for x, more, _ in parts):
+        raise ValueError(f"date format {date_format!r} must hold yyyy, MM or M, and dd or d, once each")
+    fields = (f"(?<{x}>{_DATE_FIELDS[x + more]})" if x else re.escape(other) for x, more, other in parts)
+    return f"^{''.join(fields)}\\z"
+
+
+def lenient_date(c: Column | str, formats: Sequence[str] = (ISO_DATE,)) -> Column:
+    """The date under the first of ``formats`` that the whole text fits.
+
+    Text that fits none, or that names no day of the calendar, gives NULL. In
+    a format, M and d stand for one or two digits, MM and dd for two.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast(T.DateType()))
+    date = F.lit(None).cast(T.DateType())
+    for pattern in map(_date_pattern, reversed(formats)):
+        iso = F.regexp_replace(c, pattern, "${y}-${M}-${d}")
+        date = F.when(c.rlike(pattern), iso.try_cast(T.DateType())).otherwise(date)
+    return date
 
 
-def lenient_value(c: Column | str, dtype: T.DataType) -> Column:
+def lenient_value(c: Column | str, dtype: T.DataType, date_formats: Sequence[str] = (ISO_DATE,)) -> Column:
     """Converts one text field to ``dtype`` by the rules above; text stays text."""
     c = empty_to_null(c)
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         return lenient_integer(c, dtype)
     if isinstance(dtype, T.DateType):
-        return lenient_date(c)
+        return lenient_date(c, date_formats)
     return c
 
 

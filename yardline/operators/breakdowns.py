@@ -134,6 +134,9 @@ def _box_score() -> list[Column]:
     ]
 
 
+# Jersey number, hyphen, initial, full stop and surname, in any alphabet.
+PLAYER_LABEL = r"[0-9]+-\p{Lu}\.[\p{L}\p{M}'\-]+"
+
 BOX_SCORE_COLUMNS = ["plays", "rush_attempts", "rush_yards", "pass_attempts", "sacks", "total_yards", "penalty_yards"]
 
 
@@ -206,6 +209,22 @@ def _with_overall_row(found: DataFrame, counts: list[str]) -> DataFrame:
     return joined.withColumns({"level": F.coalesce("level", "overall"), **filled})
 
 
+def player_rushing_totals(plays: DataFrame) -> DataFrame:
+    """Rushing totals per season, offense and ball carrier.
+
+    The carrier is the first player named in the description, such as
+    ``22-K.Varrodar``; runs that name nobody are grouped under NULL.
+    """
+    runner = F.nullif(F.regexp_extract("description", PLAYER_LABEL, 0), F.lit(""))
+    totals = (
+        plays.where(flag_set("is_rush"))
+        .groupBy("season_year", "offense_team", runner.alias("runner"))
+        .agg(F.count(F.lit(1)).alias("runs"), total("yards").alias("yards"), F.max("yards").alias("longest"))
+    )
+    ypr = rounded_ratio(F.col("yards"), F.col("runs")).alias("ypr")
+    return totals.select("season_year", "offense_team", "runner", "runs", "yards", ypr, "longest")
+
+
 def distinct_games(plays: DataFrame) -> DataFrame:
     """Exact distinct games per season and overall; a game in two seasons counts once overall."""
     level = F.when(F.grouping_id() == 0, F.lit("season")).otherwise(F.lit("all"))
@@ -307,3 +326,9 @@ SELECT t.conference, t.division, count(*) AS runs, sum(p.yards)::BIGINT AS rush_
 FROM plays p LEFT JOIN teams t ON p.offense_team = t.team_code
 WHERE p.is_rush = 1 GROUP BY t.conference, t.division
 """
+PLAYER_RUSHING_TOTALS_SQL = f"""
+SELECT season_year, offense_team, runner, count(*) AS runs, sum(yards)::BIGINT AS yards, {_YPR} AS ypr,
+       max(yards) AS longest
+FROM (SELECT *, nullif(regexp_extract(description, '{PLAYER_LABEL.replace("'", "''")}'), '') AS runner FROM plays) p
+WHERE is_rush = 1 GROUP BY season_year, offense_team, runner
+"""

@@ -160,3 +160,55 @@ def rush_yards_forecast(
         rounded_ratio(F.col("yards"), F.col("runs")).alias("ypr"),
         F.round(forecast, 1).alias("forecast_ypr"),
     )
+
+
+def play_call_forecast(plays: DataFrame, season: int | None = None, prior_plays: float = 100.0) -> DataFrame:
+    """How likely an offense is to run, by its formation and opponent, for the calls of one season.
+
+    Learns from all seasons before ``season`` (default: the latest) and returns
+    one row per offense, defense and formation of that season, with its runs
+    and passes, the runs among them, and the forecast. The forecast is the share
+    of runs against this defense from this formation, drawn toward the
+    formation's own share with the weight of ``prior_plays`` plays. A formation
+    never seen before gets the share of all plays. No rows without an earlier
+    season. NULL is an ordinary team and formation.
+
+    Plays are scanned once for the latest season and once for the counts; all
+    else works on one row per season, offense, defense and formation.
+    """
+    run = F.coalesce(flag_set("is_rush"), F.lit(False))
+    passed = F.coalesce(flag_set("is_pass"), F.lit(False)) | F.coalesce(flag_set("is_sack"), F.lit(False))
+    calls = plays.where(F.col("game_date").isNotNull() & (run != passed))
+    if season is None:
+        season = calls.agg(F.max(implied_season("game_date"))).first()[0]
+    counts = calls.groupBy(
+        implied_season("game_date").alias("season"), "offense_team", "defense_team", "formation"
+    ).agg(F.count(F.lit(1)).alias("plays"), F.count_if(run).alias("runs"))
+    earlier = counts.where(F.col("season") < F.lit(season))
+    seen_runs, seen_plays = earlier.agg(F.sum("runs"), F.sum("plays")).first()
+    overall = F.lit(seen_runs / seen_plays if seen_plays else None).cast("double")
+
+    def seen(*by: str) -> DataFrame:
+        keys = [F.col(c).alias(f"seen_{c}") for c in by]
+        return earlier.groupBy(*keys).agg(F.sum("plays").alias("seen_plays"), F.sum("runs").alias("seen_runs"))
+
+    by_formation = seen("formation").select("seen_formation", (F.col("seen_runs") / F.col("seen_plays")).alias("usual"))
+    against = seen("formation", "defense_team")
+    same_formation = F.col("formation").eqNullSafe(F.col("seen_formation"))
+    same_defense = F.col("defense_team").eqNullSafe(F.col("seen_defense_team"))
+    usual = F.coalesce("usual", overall)
+    known_runs, known_plays = (F.coalesce(c, F.lit(0)) for c in ("seen_runs", "seen_plays"))
+    return (
+        counts.where((F.col("season") == F.lit(season)) & F.lit(bool(seen_plays)))
+        .join(by_formation, same_formation, "left")
+        .drop("seen_formation")
+        .join(against, same_formation & same_defense, "left")
+        .select(
+            "offense_team",
+            "defense_team",
+            "formation",
+            "plays",
+            "runs",
+            ((known_runs + prior_plays * usual) / (known_plays + prior_plays)).alias("run_probability"),
+        )
+    )

@@ -201,3 +201,15 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.late_files(read_play_csv_lines(spark, folder))
+
+
+def player_rushing_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.player_rushing_totals(read_plays(spark, folder))
+
+
+def play_call_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.play_call_forecast(read_plays(spark, folder))
+
+
+def table_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.table_file_reconciliation(read_plays(spark, folder), read_play_csv_lines(spark, folder))

@@ -14,10 +14,14 @@ extra fields are dropped. Every field is then converted once, leniently.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardline.functions.casts import lenient_value, type_plays
+from yardline.functions.casts import ISO_DATE, lenient_value, type_plays
 from yardline.schema import HEADER_LINE, INT_COLUMNS, PLAY_COLUMNS, PLAY_FIELDS, RAW_DDL
 
 _BAD_SHAPE = "_field_count_mismatch"
@@ -54,17 +58,25 @@ def split_fields(line: Column | str) -> Column:
     return F.from_csv(normalized, _PARSE_DDL, _CSV_OPTIONS)
 
 
-def parse_play_lines(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+def parse_play_lines(
+    lines: DataFrame,
+    line: str = "line",
+    keep: list[str] | None = None,
+    date_formats: Sequence[str] = (ISO_DATE,),
+) -> DataFrame:
     """Typed plays from a DataFrame of CSV lines; blank lines give no row.
 
     Header lines are not removed here: they parse like any other line, giving
     NULL in typed columns and the header words in text columns. ``keep`` names
-    input columns carried through in front of the play columns.
+    input columns carried through in front of the play columns. ``date_formats``
+    are tried in turn on each game date.
     """
     keep = keep or []
     parsed = lines.where(~is_blank(line)).select(*keep, split_fields(line).alias("_f"))
     raw = parsed.select(*keep, *[F.col(f"_f.{name}").alias(name) for name in PLAY_COLUMNS])
-    return raw.select(*keep, *[lenient_value(F.col(name), dtype).alias(name) for name, dtype in PLAY_FIELDS])
+    return raw.select(
+        *keep, *[lenient_value(F.col(name), dtype, date_formats).alias(name) for name, dtype in PLAY_FIELDS]
+    )
 
 
 def latest_deliveries(play_csv_lines: DataFrame) -> DataFrame:
@@ -88,7 +100,9 @@ def first_deliveries(play_csv_lines: DataFrame) -> DataFrame:
     return chosen.distinct()
 
 
-def scan_play_csv_lines(play_csv_lines: DataFrame, header: bool = False) -> DataFrame:
+def scan_play_csv_lines(
+    play_csv_lines: DataFrame, header: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
     """Typed plays from delivered files: each file once, at its latest delivery.
 
     With ``header`` the first line of every file is dropped, as a CSV reader
@@ -97,37 +111,40 @@ def scan_play_csv_lines(play_csv_lines: DataFrame, header: bool = False) -> Data
     lines = latest_deliveries(play_csv_lines)
     if header:
         lines = lines.where(F.col("line_number") != 1)
-    return parse_play_lines(lines)
+    return parse_play_lines(lines, date_formats=date_formats)
+
 
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops each row whose ``starts`` differs from that of the row before, unless it is 0."""
+    before = 0
+    for batch in batches:
+        starts = batch.column("starts").to_numpy()
+        if len(starts):
+            same = starts == np.concatenate(([before], starts[:-1]))
+            before = starts[-1]
+            yield batch.select(["line"]).filter(pa.array(same | (starts == 0)))
 
-def read_play_files(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+
+def read_play_files(
+    spark: SparkSession, path: str, header: bool = False, date_formats: Sequence[str] = (ISO_DATE,)
+) -> DataFrame:
     """Typed plays from a folder (or glob) of play CSV files.
 
     Files are read line by line, so a large file still splits across tasks.
-    With ``header`` the first line of every file is dropped: the lines are
-    then read through Spark's CSV reader configured to take each whole line as
-    one field (no separator, quote or escape character can occur), which drops
-    the first line of each file and nothing else. The path is resolved when
-    this is called, so a missing folder fails here, before anything that
-    depends on the result is changed.
+    With ``header`` the first line of every file is dropped, whatever it holds.
+    A task reads the lines of a file in order, so that line is the first one
+    of the part that starts at byte 0. The path is resolved when this is
+    called, so a missing folder fails here, before anything that depends on
+    the result is changed.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if not header:
-        lines = reader.text(path).select(F.col("value").alias("line"))
-    else:
-        lines = (
-            reader.option("header", "true")
-            .option("sep", "\u0001")
-            .option("quote", "\u0000")
-            .option("escape", "\u0000")
-            .option("nullValue", "\u0002")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("maxCharsPerColumn", "-1")
-            .schema("line STRING")
-            .csv(path)
-        )
-    return parse_play_lines(lines)
+    files = spark.read.option("recursiveFileLookup", "true").text(path)
+    lines = files.select(F.col("value").alias("line"))
+    if header:
+        # The file's hash for lines of its first part, 0 for those of later parts.
+        starts = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+        marked = files.select(starts.alias("starts"), F.col("value").alias("line"))
+        lines = marked.mapInArrow(_without_first_lines, "line string")
+    return parse_play_lines(lines, date_formats=date_formats)
 
 
 QUARANTINE_REASONS = ("field_count", "bad_number", "bad_date")

@@ -15,6 +15,9 @@ from yardline.schema import PLAY_COLUMNS, SCHEMA, TEXT_COLUMNS
 # distinct from NULL (written as an unquoted empty field).
 _EMPTY_MARKER = "\u0000<empty>\u0000"
 
+# Fields may hold line breaks, so one task reads a whole file; this keeps files to some 200 MB.
+ROWS_PER_CSV_FILE = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir``."""
@@ -27,13 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 def write_plays_csv(plays: DataFrame, path: str) -> None:
     """Writes plays as CSV files with a header line each, replacing what is at ``path``.
 
-    Fields holding a comma or a quote are quoted, with quotes doubled; spaces
+    Fields holding a comma, a quote or a line break are quoted, with quotes doubled; spaces
     are kept; NULL is an unquoted empty field and empty text is ``""``; dates
     are ISO yyyy-MM-dd.
     """
     (
         plays.select(*PLAY_COLUMNS)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", ROWS_PER_CSV_FILE)
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
@@ -47,6 +51,7 @@ def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads CSV files written by ``write_plays_csv`` with the typed schema, never inferred."""
     typed = (
         spark.read.option("header", "true")
+        .option("multiLine", "true")
         .option("escape", '"')
         .option("emptyValue", _EMPTY_MARKER)
         .option("ignoreLeadingWhiteSpace", "false")

@@ -23,6 +23,7 @@ from yardline.sources.play_files import is_blank, is_header, parse_play_lines
 from yardline.schema import PLAY_COLUMNS
 
 ANY_AGE = "36500d"
+_NAMED_FOLDERS = "/landed_at_ms=([0-9]+)/file_name=([^/]+)/[^/]+$"
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -43,7 +44,8 @@ def play_file_stream(
     """A stream of the lines of files landing under ``landing``.
 
     Columns: file_name, landed_at (the file's modification time), source_path
-    and line. Files are taken oldest first; ``max_files_per_trigger`` bounds
+    and line. A file in a folder ``landed_at_ms=<milliseconds>/file_name=<name>``,
+    as Spark writes them, takes its name and time from there. Files are taken oldest first; ``max_files_per_trigger`` bounds
     the files per micro-batch. Spark's file source skips files whose
     modification time is more than ``max_file_age`` older than the newest file
     it has seen. The default skips none; the source then remembers every file,
@@ -53,9 +55,11 @@ def play_file_stream(
     reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = F.col("_metadata.file_path")
+    landed_ms, name = (F.nullif(F.regexp_extract(path, _NAMED_FOLDERS, group), F.lit("")) for group in (1, 2))
     return reader.text(landing).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.coalesce(F.url_decode(name), "_metadata.file_name").alias("file_name"),
+        F.coalesce(F.timestamp_millis(landed_ms.cast("bigint")), "_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_path").alias("source_path"),
         F.col("value").alias("line"),
     )
