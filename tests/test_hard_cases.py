@@ -15,7 +15,7 @@ from yardline.functions.casts import lenient_date, lenient_integer, normalize_va
 from yardline.operators import breakdowns, quality, ratings, sketches
 from yardline.schema import RAW_SCHEMA, SCHEMA
 from yardline.sources import storage
-from yardline.sources.catalog import check_table_name
+from yardline.sources.catalog import table_name
 from yardline.sources.play_files import parse_play_lines
 from yardline.streaming import jobs
 
@@ -83,9 +83,9 @@ def test_text_is_taken_exactly(spark):
     row = spark.createDataFrame([("7\n", "2021-10-03\n", "\xa0sf  x ")], "n string, d string, t string")
     assert tuple(row.select(lenient_integer("n"), lenient_date("d"), normalized_text("t")).first()) == (None, None, "SF X")
     assert normalize_value("\xa0sf  x ") == "SF X"
-    for name in ("plays\n", "a b", "", "a.b.c", "x;y"):
-        with pytest.raises(ValueError, match="invalid table name"):
-            check_table_name(name)
+    for name in ("plays\n", "a b", "", "a.b", "x;y"):
+        with pytest.raises(ValueError, match="invalid name"):
+            table_name(name)
     lines = ['1,2021-10-03,SF,KC,SAID \\"GO\\" NOW,2021', '1,2021-10-03,SF,KC,"SAID \\"GO\\", ""NOW""",2021']
     found = parse_play_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
     assert [r.description for r in found.collect()] == ['SAID \\"GO\\" NOW', 'SAID "GO", "NOW"']

@@ -23,48 +23,48 @@ def database(spark, scratch):
 
 
 def test_create_twice_then_load(spark, small, database):
-    table = f"{database}.plays"
-    catalog.create_play_table(spark, table)
-    assert catalog.scan_play_table(spark, table).count() == 0
-    catalog.load_plays(spark, read_plays(spark, small), table)
-    catalog.create_play_table(spark, table)
-    got = catalog.scan_play_table(spark, table)
+    table = "plays", database
+    catalog.create_play_table(spark, *table)
+    assert catalog.scan_play_table(spark, *table).count() == 0
+    catalog.load_plays(spark, read_plays(spark, small), *table)
+    catalog.create_play_table(spark, *table)
+    got = catalog.scan_play_table(spark, *table)
     assert got.schema == SCHEMA
     assert bag(got.collect()) == bag(read_plays(spark, small).collect())
 
 
 def test_load_appends_and_drop_removes(spark, small, database):
-    table = f"{database}.plays"
+    table = "plays", database
     plays = read_plays(spark, small)
     n = plays.count()
-    catalog.load_plays(spark, plays, table)
-    catalog.load_plays(spark, plays, table)
-    assert catalog.scan_play_table(spark, table).count() == 2 * n
-    catalog.drop_play_table(spark, table)
-    catalog.drop_play_table(spark, table)
-    assert not spark.catalog.tableExists(table)
-    catalog.load_plays(spark, plays, table)
-    assert catalog.scan_play_table(spark, table).count() == n
+    catalog.load_plays(spark, plays, *table)
+    catalog.load_plays(spark, plays, *table)
+    assert catalog.scan_play_table(spark, *table).count() == 2 * n
+    catalog.drop_play_table(spark, *table)
+    catalog.drop_play_table(spark, *table)
+    assert not spark.catalog.tableExists(f"{database}.plays")
+    catalog.load_plays(spark, plays, *table)
+    assert catalog.scan_play_table(spark, *table).count() == n
 
 
 def test_refresh_is_repeatable_and_safe(spark, small, database, tmp_path):
-    table = f"{database}.plays"
+    table = "plays", database
     plays = read_plays(spark, small)
-    catalog.load_plays(spark, plays, table)
-    catalog.refresh_play_table(spark, plays, table)
-    catalog.refresh_play_table(spark, plays, table)
-    assert catalog.scan_play_table(spark, table).count() == plays.count()
+    catalog.load_plays(spark, plays, *table)
+    catalog.refresh_play_table(spark, plays, *table)
+    catalog.refresh_play_table(spark, plays, *table)
+    assert catalog.scan_play_table(spark, *table).count() == plays.count()
     with pytest.raises(Exception):
-        reload.reload_season_table(spark, str(tmp_path / "missing"), table)
-    assert catalog.scan_play_table(spark, table).count() == plays.count()
+        reload.reload_season_table(spark, str(tmp_path / "missing"), database=database)
+    assert catalog.scan_play_table(spark, *table).count() == plays.count()
 
 
 def test_scan_ignores_case(spark, small, database):
-    catalog.load_plays(spark, read_plays(spark, small), f"{database}.plays")
-    assert catalog.scan_play_table(spark, f"{database.upper()}.Plays").count() == read_plays(spark, small).count()
+    catalog.load_plays(spark, read_plays(spark, small), "plays", database)
+    assert catalog.scan_play_table(spark, "Plays", database.upper()).count() == read_plays(spark, small).count()
 
 
-@pytest.mark.parametrize("name", ["plays; DROP TABLE x", "a.b.c", "", "pl-ays"])
+@pytest.mark.parametrize("name", ["plays; DROP TABLE x", "a.b", "", "pl-ays"])
 def test_bad_table_names_are_rejected(spark, name):
     with pytest.raises(ValueError):
         catalog.create_play_table(spark, name)
