@@ -44,6 +44,16 @@ def test_verdicts(spark):
     assert [got[i].base_failed for i in range(1, 9)] == [False] * 4 + [True] * 3 + [False]
 
 
+def test_long_texts_may_repeat_their_words(spark):
+    pick = random.Random(3)
+    # Common words far more often than rare ones, as in natural text.
+    book = " ".join("the" if pick.random() < 0.1 else f"word{chr(97 + pick.randrange(26))}{int(3000 ** pick.random())}" for _ in range(200_000))
+    same = "the " + " ".join(w for w in "river stone window garden light morning paper".split() for _ in range(7))
+    got = by_id(judge(documents(spark, [book, same])))
+    assert got[1].n_distinct_words < 0.25 * got[1].n_words
+    assert (got[1].kept, got[2].failed_rules) == (True, ["stop_words", "few_distinct_words"])
+
+
 def test_limits_are_exact(spark):
     rows = spark.createDataFrame([(20, 6), (20, 7), (19, 0), (10, 3)], "n_words long, n_repeat_words long")
     found = F.struct("n_words", "n_repeat_words")

@@ -47,7 +47,8 @@ THRESHOLDS = (
     Threshold("symbols", "n_symbols", "n_words", most=0.1),
     Threshold("stop_words", "n_stop_words", "n_words", least=0.06),
     Threshold("repeated_lines", "n_dup_lines", "n_lines", most=0.35),
-    Threshold("few_distinct_words", "n_distinct_words", "n_words", least=0.4),
+    # A text's vocabulary grows about as the root of its length, so only its square keeps pace with long texts.
+    Threshold("few_distinct_words", "distinct_squared", "n_words_again", least=15),
     Threshold("capitals", "n_capitals", "word_chars", most=0.3),
 )
 
@@ -102,6 +103,9 @@ def measures(text: Column | str) -> Column:
         names = {"words": ("n_words", "word_chars", "n_distinct_words", "n_stop_words", "n_repeat_words")}
         names["lines"] = ("n_lines", "n_dup_lines")
         counts = [parts[group][n].cast("long").alias(n) for group, ns in names.items() for n in ns]
+        distinct = parts["words"]["n_distinct_words"].cast("long")
+        counts.append((distinct * distinct).alias("distinct_squared"))
+        counts.append((parts["words"]["n_words"] - distinct).alias("n_words_again"))
         return F.struct(*counts, *[parts[n].cast("long").alias(n) for n in ("n_symbols", "n_capitals")])
 
     return bind(
