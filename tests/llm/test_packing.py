@@ -65,5 +65,13 @@ def test_documents_read_back_from_sequences(spark, window):
     assert max(sequences.values()) <= 32
 
 
+def test_documents_stored_by_length_share_sequences(spark):
+    long, short = "river " * 13, "river " * 5
+    apart = documents(spark, [long] * 40 + [short] * 40).repartitionByRange(2, "doc_id")
+    packed = pack_documents(apart, tokenizer_file(), capacity=20)
+    assert {r.length for r in packed.select("length").distinct().collect()} == {14, 6}
+    assert packed.select("sequence_id").distinct().count() == 40
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_file()).count() == 0

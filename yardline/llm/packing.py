@@ -4,16 +4,18 @@ Documents over a third of the capacity are matched first: at most two of them
 fit into one sequence, so each takes the largest partner that still fits. The
 smaller ones then go, longest first, where they leave the smallest gap.
 
-Every task packs its own documents, a window of tokens at a time. A window
-leaves at most one sequence half empty; the documents in those are packed once
-more, together.
+Documents are dealt evenly into windows before packing, so every window sees
+all the lengths of the table, however the table is stored. A window leaves at
+most one sequence half empty.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ from yardline.sources.tables import read_table
 CAPACITY = 2048
 WINDOW_TOKENS = 4096 * CAPACITY
 TOKEN_BYTES = 4
+BATCH_TOKENS = 1 << 20
+# About what prose has. Other texts make windows larger or smaller, by a factor of four at most upwards.
+TEXT_BYTES_PER_TOKEN = 4
 
 
 def pack(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -80,49 +85,42 @@ def pack(lengths: list[int], capacity: int) -> list[list[int]]:
     return sequences
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[tuple]:
-    """(key, piece, start, ids) for each text, its ids closed by ``end_id`` and cut only beyond the capacity."""
+def _pieces(batches: Iterable[pa.RecordBatch], path: str, capacity: int, end_id: int, schema: pa.Schema) -> Iterator:
+    """(key, piece, start, length, ids) for each text, its ids closed by ``end_id`` and cut only beyond the capacity."""
     tokenizer = word_tokenizer(path)
     end, step = end_id.to_bytes(TOKEN_BYTES, "little"), capacity * TOKEN_BYTES
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    rows, tokens = [], 0
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1)):
-            ids = tokenizer.encode(text.as_py()) + end
-            for piece, start in enumerate(range(0, len(ids), step)):
-                yield key, piece, start // TOKEN_BYTES, ids[start : start + step]
-
-
-def _packed(pieces: Iterable[tuple], capacity: int, window_tokens: int, schema: pa.Schema, again: bool) -> Iterator:
-    """Packs the pieces of one task, a window at a time."""
-    next_id = TaskContext.get().partitionId() << 33
-
-    def flush(window: list[tuple]) -> pa.RecordBatch:
-        nonlocal next_id
-        rows = []
-        for members in pack([len(ids) // TOKEN_BYTES for *_, ids in window], capacity):
-            offset = 0
-            half_empty = 2 * sum(len(window[i][3]) for i in members) <= capacity * TOKEN_BYTES
-            for i in members:
-                key, piece, start, ids = window[i]
-                length = len(ids) // TOKEN_BYTES
-                # Sequences packed in the second pass count down from -1, so they share no id with the first.
-                rows.append((key, piece, start, length, ids, -1 - next_id if again else next_id, offset, half_empty))
-                offset += length
-            next_id += 1
-        columns = zip(*rows)
-        keys = next(columns)
-        arrays = [pa.array([k.as_py() for k in keys], schema.field(0).type)]
-        arrays += [pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:])]
-        return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-    window, tokens = [], 0
-    for piece in pieces:
-        window.append(piece)
-        tokens += len(piece[3]) // TOKEN_BYTES
-        if tokens >= window_tokens:
-            yield flush(window)
-            window, tokens = [], 0
-    if window:
-        yield flush(window)
+            key, ids = key.as_py(), tokenizer.encode(text.as_py()) + end
+            for piece, at in enumerate(range(0, len(ids), step)):
+                part = ids[at : at + step]
+                rows.append((key, piece, at // TOKEN_BYTES, len(part) // TOKEN_BYTES, part))
+                tokens += len(part) // TOKEN_BYTES
+                if tokens >= BATCH_TOKENS:
+                    yield batch_of(rows)
+                    rows, tokens = [], 0
+    if rows:
+        yield batch_of(rows)
+
+
+def _packed(batches: Iterable[pa.RecordBatch], capacity: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The pieces of one task, packed together and in the order of their sequences."""
+    window = pa.Table.from_batches(batches, schema=pa.schema(list(schema)[:-2]))
+    if not window.num_rows:
+        return
+    lengths = window["length"].to_pylist()
+    sequences = pack(lengths, capacity)
+    first_id = TaskContext.get().partitionId() << 33
+    ids = np.repeat(np.arange(first_id, first_id + len(sequences)), [len(s) for s in sequences])
+    offsets = [at for s in sequences for at in accumulate((lengths[i] for i in s[:-1]), initial=0)]
+    ordered = window.take(pa.array([i for s in sequences for i in s]))
+    columns = [*ordered.columns, pa.chunked_array([pa.array(ids)]), pa.chunked_array([pa.array(offsets, pa.int64())])]
+    yield from pa.Table.from_arrays(columns, schema=schema).to_batches()
 
 
 def pack_documents(
@@ -141,31 +139,29 @@ def pack_documents(
     without gaps from offset 0. A null or empty text is a document of the end
     id alone. Repeated rows are packed like any others. Only texts longer than
     ``capacity`` are cut. ``tokenizer`` is a file's path on every machine.
+    ``window_tokens`` is about how many tokens one task packs together.
     """
-    fields = [
-        T.StructField("key", documents.schema[key].dataType),
-        *(T.StructField(n, t) for n, t in (("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()))),
-        T.StructField("token_ids", T.BinaryType()),
-        *(T.StructField(n, T.LongType()) for n in ("sequence_id", "offset")),
-        T.StructField("half_empty", T.BooleanType()),
-    ]
-    result_type = T.StructType(fields)
-
-    def first(batches):
-        schema = _arrow_schema(result_type)
-        return _packed(_pieces(batches, tokenizer, capacity, end_id), capacity, window_tokens, schema, again=False)
-
-    def second(batches):
-        schema = _arrow_schema(result_type)
-        pieces = ((k, p.as_py(), s.as_py(), ids.as_py()) for b in batches for k, p, s, ids in zip(*b.columns))
-        return _packed(pieces, capacity, window_tokens, schema, again=True)
-
-    once = stored(documents.select(F.col(key).alias("key"), "text").mapInArrow(first, result_type), "packed")
-    left = once.where("half_empty").select("key", "piece", "start", "token_ids")
-    tokens = once.where("half_empty").agg(F.sum("length")).first()[0] or 0
-    twice = left.repartition(1 + tokens // window_tokens).mapInArrow(second, result_type)
-    packed = once.where("NOT half_empty").unionByName(twice)
-    return packed.drop("half_empty").withColumnRenamed("key", key)
+    piece_type = T.StructType(
+        [
+            T.StructField("key", documents.schema[key].dataType),
+            *(T.StructField(n, t) for n, t in (("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType()))),
+            T.StructField("token_ids", T.BinaryType()),
+        ]
+    )
+    packed_type = T.StructType([*piece_type, *(T.StructField(n, T.LongType()) for n in ("sequence_id", "offset"))])
+
+    def encode(batches):
+        return _pieces(batches, tokenizer, capacity, end_id, _arrow_schema(piece_type))
+
+    def place(batches):
+        return _packed(batches, capacity, _arrow_schema(packed_type))
+
+    texts = documents.select(F.col(key).alias("key"), "text")
+    size = texts.agg(F.count("*").alias("texts"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    tokens = size["texts"] + (size["bytes"] or 0) // TEXT_BYTES_PER_TOKEN
+    # Dealt in turn rather than by key, so that neither repeated rows nor missing keys crowd one window.
+    windows = texts.mapInArrow(encode, piece_type).repartition(max(1, -(-tokens // window_tokens)))
+    return stored(windows.mapInArrow(place, packed_type), "packed").withColumnRenamed("key", key)
 
 
 def _arrow_schema(kind: T.StructType) -> pa.Schema:
