@@ -30,6 +30,18 @@ def test_only_the_article_is_left(body, text):
     assert main_text(FRAME.format(body)) == text
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div><section><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></section><section><p>{LONG}</p><p>{LONG}</p></section></div>",
+        f"<div><p>{LONG}</p><ul><li>{LONG}</li><li>{LONG}</li><li>{LONG}</li></ul><p>{LONG}</p></div>",
+        f"<article><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></article><article><p>{LONG}</p><p>{LONG}</p></article>",
+    ],
+)
+def test_all_parts_of_the_text_are_kept(body):
+    assert main_text(FRAME.format(body)) == "\n".join([LONG] * 5)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [(None, ""), ("", ""), ("plain &lt;b&gt; text", "plain <b> text"), ("<p>a<!-- b --><p>c", "a\nc"), ("<", "<"), ("<p", ""), ("a <3 b", "a <3 b")],

@@ -5,8 +5,8 @@ down. Text that a template repeats in one role shares a path, so lengths and
 punctuation are summed per path. A path of an article is long and punctuated;
 paths of menus and notices are short and bare. The two ratios are smoothed
 over neighbouring paths, fused with what the elements' names say, and paths
-over a threshold mark the page's content. The text around them in the same
-container belongs to it too, so short paragraphs and headings stay.
+over a threshold mark the page's content. All of it is kept. The text around
+it in the same container belongs to it too, so short paragraphs and headings stay.
 """
 
 from __future__ import annotations
@@ -188,31 +188,27 @@ def main_text(html: str | None) -> str:
         weight[id(block)] = scores[tuple(name for name, _ in block.path)]
     threshold = max(weight.values()) / 4
     chosen = [b for b in blocks if weight[id(b)] >= threshold]
-    container = _container(chosen)
-    return "\n".join(b.text() for b in blocks if b.path[: len(container)] == container and not _is_menu(b))
-
-
-def _container(chosen: list[Block]) -> tuple[tuple[str, int], ...]:
-    """The innermost element around most of the chosen text, or the article or main element it is in."""
-    for name in ("article", "main"):
-        sizes: dict[tuple, int] = {}
-        for block in chosen:
-            for k, (element, _) in enumerate(block.path):
-                if element == name:
-                    sizes[block.path[: k + 1]] = sizes.get(block.path[: k + 1], 0) + len(block.text())
-                    break
-        if sizes:
-            return max(sizes, key=sizes.__getitem__)
-    total = sum(len(b.text()) for b in chosen)
-    best: tuple[tuple[str, int], ...] = ()
-    sizes = {}
+    kept = set(map(id, chosen))
+    containers = _containers(chosen)
+
+    def belongs(block: Block) -> bool:
+        return id(block) in kept or any(block.path[:k] in containers for k in range(len(block.path) + 1))
+
+    return "\n".join(b.text() for b in blocks if belongs(b) and not _is_menu(b))
+
+
+def _containers(chosen: list[Block]) -> set[tuple[tuple[str, int], ...]]:
+    """Every article, or else main element, with chosen text; without any, the innermost element around all of it."""
+    found = set()
     for block in chosen:
-        for k in range(len(block.path)):
-            sizes[block.path[:k]] = sizes.get(block.path[:k], 0) + len(block.text())
-    for path, size in sizes.items():
-        if 2 * size > total and len(path) > len(best):
-            best = path
-    return best
+        names = [name for name, _ in block.path]
+        if inside := next((name for name in ("article", "main") if name in names), None):
+            found.add(block.path[: names.index(inside) + 1])
+    if found:
+        return found
+    first, last = min(b.path for b in chosen), max(b.path for b in chosen)
+    shared = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
+    return {first[:shared]}
 
 
 def _is_menu(block: Block) -> bool:
