@@ -23,6 +23,7 @@ FRAME = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head
         (f"<div class='post'><h2>T</h2><p>{LONG}<p>S<ul><li>one<li>two</ul></div>", f"T\n{LONG}\nS\none\ntwo"),
         (f"<main><header><h1>Head</h1></header><p>{LONG}</p><div class='ad'>Buy, now!</div></main>", f"Head\n{LONG}"),
         ("<article><p>Only.</p></article>", "Only."),
+        (f"<div class='ad'>{LONG}</div><article><p>Only.</p></article>", "Only."),
         ("<article></article>", ""),
     ],
 )
@@ -42,6 +43,25 @@ def test_all_parts_of_the_text_are_kept(body):
     assert main_text(FRAME.format(body)) == "\n".join([LONG] * 5)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        'class="overflow-hidden"', 'style="overflow:hidden"', 'class="content has-sidebar"', 'class="tabs"',
+        'class="elementor-widget-container"', 'data-state="hidden"', 'aria-hidden="false"',
+    ],
+)
+def test_names_of_wrappers_do_not_remove_the_page(wrapper):
+    inner = f"<h2>Title</h2><p>{LONG}</p><p>{LONG}</p>"
+    text = f"Title\n{LONG}\n{LONG}"
+    assert main_text(FRAME.format(f"<div {wrapper}>{inner}</div>")) == text
+    assert main_text(f"<body {wrapper}>{inner}</body>") == text
+
+
+@pytest.mark.parametrize("attributes", ["hidden", 'aria-hidden="true"', 'style="color:red; display: none"'])
+def test_hidden_elements_are_left_out(attributes):
+    assert main_text(f"<div><p>{LONG}</p><div {attributes}><p>{LONG} Not shown.</p></div></div>") == LONG
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [(None, ""), ("", ""), ("plain &lt;b&gt; text", "plain <b> text"), ("<p>a<!-- b --><p>c", "a\nc"), ("<", "<"), ("<p", ""), ("a <3 b", "a <3 b")],

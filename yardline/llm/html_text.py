@@ -27,8 +27,8 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)",
     re.S,
 )
-HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript template iframe svg math xmp noembed noframes".split())
@@ -45,10 +45,13 @@ BOILERPLATE = set(
     footer foot copyright legal imprint masthead
     consent gdpr notice notices alert disclaimer paywall subscribe subscription signup login
     comentarios kommentare disqus respond reply replies
-    share sharing social follow tags search form complementary contentinfo
+    share sharing social follow tags search form complementary contentinfo header
     """.split()
 )
 BOILERPLATE_STARTS = ("comment", "sidebar", "cookie", "advert", "newsletter")
+# Names that start so are given to these parts themselves, not to layouts around a page's text.
+REMOVED_STARTS = ("comment", "cookie", "advert", "newsletter")
+DOUBT = 8
 CONTENT = {"article", "main"}
 # A start tag here ends these open elements, as their end tags may be left out.
 CLOSES = {
@@ -61,31 +64,60 @@ PUNCTUATION = re.compile(r"[.,;:!?。，、！？…]")
 
 @dataclass
 class Block:
-    """A run of text between block elements; ``path`` holds the (name, number) of each element around it."""
+    """A run of text between block elements; ``path`` holds the (name, number) of each element around it.
+
+    ``doubts`` holds the words in the names of those elements that often, but not always, mean boilerplate.
+    """
 
     path: tuple[tuple[str, int], ...]
     boilerplate: bool
+    doubts: frozenset[str] = frozenset()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
-
-def _is_boilerplate(tag: str, attributes: str, inside: tuple) -> bool:
-    if tag in NEVER_CONTENT or HIDDEN.search(attributes):
-        return True
-    words = {w for found in HINT.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    if tag == "header" or "header" in words:
-        return not CONTENT & {name for name, _ in inside}  # an article's own header holds its title
-    if any(w.startswith(BOILERPLATE_STARTS) for w in words):
-        return tag not in ("html", "body")
-    return bool(words & BOILERPLATE) and tag not in ("html", "body", *CONTENT) and not words & CONTENT
+    def in_content(self) -> bool:
+        return any(name in CONTENT for name, _ in self.path)
+
+    def role(self) -> tuple:
+        return (self.doubts, *(name for name, _ in self.path))
+
+
+def _judged(tag: str, attributes: str, inside: tuple) -> tuple[bool, frozenset[str]]:
+    """Whether an element is surely boilerplate, and the words that make it doubtful."""
+    sure = tag in NEVER_CONTENT
+    in_content = bool(CONTENT & {name for name, _ in inside})  # an article's own header holds its title
+    if tag in ("html", "body"):
+        return False, frozenset()
+    sure |= tag == "header" and not in_content
+    if sure or not attributes.strip():
+        return sure, frozenset()
+    names: list[str] = []
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values).lower()
+        if name == "hidden" and value != "false" or name == "aria-hidden" and value.strip() == "true":
+            return True, frozenset()
+        if name == "style" and NOT_SHOWN.search(value):
+            return True, frozenset()
+        if name in ("class", "id", "role"):
+            names += value.split()
+    words = {w for n in names for w in re.split(r"[^a-z]+", n)}
+    if in_content and (tag == "header" or "header" in words):
+        return False, frozenset()
+    if tag in CONTENT or words & CONTENT:
+        return False, frozenset()
+    if any(n.startswith(REMOVED_STARTS) for n in names):
+        return True, frozenset()
+    # Part of a longer name, as in has-sidebar, a word says something else than alone.
+    found = {w if w in names else f"-{w}" for w in words if w in BOILERPLATE or w.startswith(BOILERPLATE_STARTS)}
+    return False, frozenset(found)
 
 
 def blocks_of(html: str) -> list[Block]:
     """The page's text in order, split at block elements, with character references decoded."""
-    open_elements: list[tuple[str, int, bool]] = []
+    open_elements: list[tuple[str, int, bool, frozenset[str]]] = []
     path: tuple[tuple[str, int], ...] = ()
     blocks: list[Block] = []
     current: Block | None = None
@@ -96,7 +128,8 @@ def blocks_of(html: str) -> list[Block]:
         if not raw:
             return
         if current is None:
-            current = Block(path, any(b for *_, b in open_elements))
+            doubts = frozenset().union(*(e[3] for e in open_elements))
+            current = Block(path, any(e[2] for e in open_elements), doubts)
             blocks.append(current)
         text = unescape(raw)
         current.parts.append(text)
@@ -118,7 +151,7 @@ def blocks_of(html: str) -> list[Block]:
                 add(" ")
             elif tag == "a":
                 links = 0 if found["close"] else 1
-            elif not found["close"] and _is_boilerplate(tag, found["attributes"], path):
+            elif not found["close"] and any(_judged(tag, found["attributes"], path)):
                 at = _after_element(html, at, tag)
             continue
         current, links = None, 0
@@ -139,7 +172,7 @@ def blocks_of(html: str) -> list[Block]:
                     break
             number += 1
             inside = tuple(e[:2] for e in open_elements)
-            open_elements.append((tag, number, _is_boilerplate(tag, found["attributes"], inside)))
+            open_elements.append((tag, number, *_judged(tag, found["attributes"], inside)))
         path = tuple(e[:2] for e in open_elements)
     add(html[at:])
     return [b for b in blocks if b.text()]
@@ -155,12 +188,12 @@ def _after_element(html: str, at: int, tag: str) -> int:
     return at
 
 
-def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
-    """For each tag path, by name, the fused and smoothed ratios of text and punctuation to its blocks."""
-    totals: dict[tuple[str, ...], list[float]] = {}
+def path_scores(blocks: list[Block]) -> dict[tuple, float]:
+    """For each role of blocks, the fused and smoothed ratios of text and punctuation, lower for each doubt."""
+    totals: dict[tuple, list[float]] = {}
     for block in blocks:
         text = block.text()
-        total = totals.setdefault(tuple(name for name, _ in block.path), [0, 0, 0])
+        total = totals.setdefault(block.role(), [0, 0, 0])
         total[0] += 1
         total[1] += max(0, len(text) - block.linked)
         total[2] += len(PUNCTUATION.findall(text)) if not block.linked else 0
@@ -170,7 +203,7 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     for i, path in enumerate(paths):
         near = [ratios[k] for k in range(max(0, i - 1), min(len(paths), i + 2)) if paths[k][:-1] == path[:-1]]
         length, marks = (sum(r[k] for r in near) / len(near) for k in (0, 1))
-        scores[path] = length * (1 + marks) * (4 if CONTENT & set(path) else 1)
+        scores[path] = length * (1 + marks) * (4 if CONTENT & set(path) else 1) / DOUBT ** len(path[0])
     return scores
 
 
@@ -183,16 +216,18 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     scores = path_scores(blocks)
-    weight = {}
-    for block in blocks:
-        weight[id(block)] = scores[tuple(name for name, _ in block.path)]
-    threshold = max(weight.values()) / 4
-    chosen = [b for b in blocks if weight[id(b)] >= threshold]
+    threshold = max(scores.values()) / 4
+    chosen = [b for b in blocks if scores[b.role()] >= threshold]
+    if any(b.in_content() for b in chosen):
+        chosen = [b for b in chosen if b.in_content() or not b.doubts]
     kept = set(map(id, chosen))
     containers = _containers(chosen)
+    cleared = frozenset().union(*(b.doubts for b in chosen))
 
     def belongs(block: Block) -> bool:
-        return id(block) in kept or any(block.path[:k] in containers for k in range(len(block.path) + 1))
+        if id(block) in kept:
+            return True
+        return block.doubts <= cleared and any(block.path[:k] in containers for k in range(len(block.path) + 1))
 
     return "\n".join(b.text() for b in blocks if belongs(b) and not _is_menu(b))
 
