@@ -44,6 +44,16 @@ def test_verdicts(spark):
     assert [got[i].base_failed for i in range(1, 9)] == [False] * 4 + [True] * 3 + [False]
 
 
+def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
+    russian = "Утром река была тихой, старый мост стоял над водой, дети шли домой через сад, где росли яблони, груши, вишни, сливы, малина"
+    greek = "Το πρωί ήταν ήσυχο, η παλιά γέφυρα στεκόταν πάνω από το νερό, τα παιδιά γύριζαν σπίτι μέσα από τον κήπο με μηλιές"
+    bare = prose(1, 60)
+    texts = [(1, russian, "ru"), (2, russian, None), (3, greek, "el"), (4, bare, "fi"), (5, bare, "en-GB"), (6, bare, None), (7, russian, "und")]
+    got = by_id(judge(documents(spark, texts)))
+    assert {i: got[i].failed_rules for i in got} == {i: ["stop_words"] if i in (5, 6) else [] for i in range(1, 8)}
+    assert by_id(judge(documents(spark, texts).drop("lang")))[1].kept
+
+
 def test_long_texts_may_repeat_their_words(spark):
     pick = random.Random(3)
     # Common words far more often than rare ones, as in natural text.

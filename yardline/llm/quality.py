@@ -19,6 +19,7 @@ WINDOW_WORDS = 8
 SPACES = r"[\x20\x09-\x0D]+"
 
 # The commonest function words of English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = """
 the of and to in a is that for it as was with be by on are this from or an at have not
 le la les de des du et un une en que qui dans est pour sur pas par au avec il elle ne se
@@ -132,19 +133,35 @@ def failed_rules(found: Column, thresholds: tuple[Threshold, ...]) -> Column:
     return F.array_compact(F.array(*map(broken, thresholds)))
 
 
+def _has_stop_words(documents: DataFrame) -> Column:
+    """Whether clean text of a row's language has any of ``STOP_WORDS``; without a language, the script decides."""
+    text = F.coalesce("text", F.lit(""))
+    others = F.length(text) - F.length(F.regexp_replace(text, r"[\p{L}\p{M}&&[^\p{IsLatin}]]+", ""))
+    by_script = 2 * others <= F.length(F.regexp_replace(text, SPACES, ""))
+    if "lang" not in documents.columns:
+        return by_script
+    language = F.lower(F.substring_index(F.translate(F.trim("lang"), "_", "-"), "-", 1))
+    unknown = language.isNull() | language.isin("", "und")
+    return F.when(unknown, by_script).otherwise(language.isin(*STOP_WORD_LANGUAGES))
+
+
 def judge(documents: DataFrame, thresholds: tuple[Threshold, ...] = THRESHOLDS, key: str = "doc_id") -> DataFrame:
     """Each row's ``key``, its measures, ``base_failed``, ``failed_rules`` and ``kept``.
 
     A text is kept if it breaks neither the base rules nor any of
     ``thresholds``, whose limits count in hundredths. Null and empty texts are
-    too short. Repeated rows are judged alike.
+    too short. Repeated rows are judged alike. Stop words are asked only of
+    the languages that ``STOP_WORDS`` covers, by the column ``lang`` if there is one.
     """
     found = F.col("found")
-    judged = documents.select(F.col(key), measures("text").alias("found")).select(
+    failed = failed_rules(found, BASE_THRESHOLDS + thresholds)
+    of_stop_words = F.array(*[F.lit(t.rule) for t in thresholds if t.measure == "n_stop_words"]).cast("array<string>")
+    rows = documents.select(F.col(key), measures("text").alias("found"), _has_stop_words(documents).alias("has_stop_words"))
+    judged = rows.select(
         key,
         "found.*",
         (F.size(failed_rules(found, BASE_THRESHOLDS)) > 0).alias("base_failed"),
-        failed_rules(found, BASE_THRESHOLDS + thresholds).alias("failed_rules"),
+        F.when(F.col("has_stop_words"), failed).otherwise(F.array_except(failed, of_stop_words)).alias("failed_rules"),
     )
     return judged.withColumn("kept", F.size("failed_rules") == 0)
 
