@@ -16,8 +16,9 @@ from yardline.operators import breakdowns, quality, ratings, sketches
 from yardline.schema import RAW_SCHEMA, SCHEMA
 from yardline.sources import storage
 from yardline.sources.catalog import table_name
-from yardline.sources.play_files import parse_play_lines
+from yardline.sources.play_files import classify_play_lines, parse_play_lines, split_fields
 from yardline.streaming import jobs
+from yardline.streaming.files import play_file_stream
 
 
 def plays(spark, rows):
@@ -44,10 +45,10 @@ def test_a_file_dated_long_before_the_newest_is_counted(spark, tmp_path, start,
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     line = "123456789012345678,2021-09-12,SF,DET,RUN,2021,7,SHOTGUN,1,0,0,0,RIGHT GUARD,0"
     _land(landing, WAVE_1)
-    start(spark, landing, state).awaitTermination()
+    start(play_file_stream(spark, landing), state).awaitTermination()
     before = count(spark, state)
     _land(landing, [(1_632_000_000 - 100 * 86_400, "old", "old.csv", [line])])
-    start(spark, landing, state).awaitTermination()
+    start(play_file_stream(spark, landing), state).awaitTermination()
     assert count(spark, state) == before + 1
 
 
@@ -91,6 +92,37 @@ def test_text_is_taken_exactly(spark):
     assert [r.description for r in found.collect()] == ['SAID \\"GO\\" NOW', 'SAID "GO", "NOW"']
 
 
+# Made-up lines: the text of the fields description and formation, and the number of fields.
+HARD_LINES = {
+    "1,2021-10-03" + "," * 30_000: (None, None, 15),
+    '1,2021-10-03,SF,KC,A \\"B\\" C,2021,7,"SHOT \\"GUN\\""': ('A \\"B\\" C', 'SHOT "GUN"', 8),
+    '1,2021-10-03,SF,KC,"NO END, ""2021,7,SHOTGUN': ('"NO END', "SHOTGUN", 8),
+    '1,2021-10-03,SF,KC,"A" B,2021,7,"C:\\D"': ('"A" B', "C:\\D", 8),
+    '1,2021-10-03,SF,KC,"",2021,7,""""': (None, '"', 8),
+    '1,2021-10-03,SF,KC,"' + "x, ''" * 50_000 + '",2021,7,SHOTGUN': ("x, ''" * 50_000, "SHOTGUN", 8),
+    '1,2021-10-03,SF,KC,"' + '\\"' * 50_000 + '",2021,7,SHOTGUN': ('"' * 50_000, "SHOTGUN", 8),
+}
+
+
+def test_no_line_is_too_hard_to_parse(spark):
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate(HARD_LINES)], "line_number long, line string")
+    expected = [tuple(x[:2]) for x in HARD_LINES.values()]
+    found = parse_play_lines(lines, keep=["line_number"]).orderBy("line_number").collect()
+    assert [(r.description, r.formation) for r in found] == expected
+    sizes = lines.orderBy("line_number").select(F.size(split_fields("line"))).collect()
+    assert [r[0] for r in sizes] == [x[2] for x in HARD_LINES.values()]
+    checked = classify_play_lines(lines).orderBy("line_number").collect()
+    assert [(r.description, r.formation) for r in checked] == expected
+    assert {r.reason for r in checked} == {"field_count"}
+
+
+def test_a_stream_takes_lines_with_too_many_fields(spark, tmp_path):
+    _land(str(tmp_path / "landing"), [(1_632_000_000, "d1", "game_a.csv", list(HARD_LINES))])
+    stream = play_file_stream(spark, str(tmp_path / "landing"))
+    jobs.incremental_file_load(stream, str(tmp_path / "state")).awaitTermination()
+    assert jobs.loaded_plays(spark, str(tmp_path / "state")).where("game_id = 1").count() == len(HARD_LINES)
+
+
 @pytest.mark.parametrize("mode", ["static", "dynamic"])
 def test_a_second_write_by_season_replaces_the_first(spark, tmp_path, mode):
     path = str(tmp_path / "seasons")

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import types as T
+
 from tests.helpers import bag
 from yardline.operators import breakdowns, reports
 from yardline.sources.play_files import parse_play_lines
 from yardline.streaming import jobs
+from yardline.streaming.files import play_file_stream
+from yardline.streaming.totals import KeyedTable, KeyedTotals
 
 HEADER = ("GameId,GameDate,OffenseTeam,DefenseTeam,Description,SeasonYear,Yards,Formation,IsRush,IsPass,"
           "IsSack,IsPenalty,RushDirection,PenaltyYards")
@@ -42,10 +47,10 @@ def _expected_plays(spark):
 def _run_twice(spark, tmp_path, start):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     _land(landing, WAVE_1)
-    start(spark, landing, state, max_files_per_trigger=1).awaitTermination()
+    start(play_file_stream(spark, landing, max_files_per_trigger=1), state).awaitTermination()
     _land(landing, WAVE_2)
-    start(spark, landing, state, max_files_per_trigger=1).awaitTermination()
-    start(spark, landing, state).awaitTermination()
+    start(play_file_stream(spark, landing, max_files_per_trigger=1), state).awaitTermination()
+    start(play_file_stream(spark, landing), state).awaitTermination()
     return state
 
 
@@ -81,18 +86,92 @@ def test_weekly_totals_count_late_files(spark, tmp_path):
     }
 
 
+def _part(number, *yards):
+    """A part of a made-up delivery: one run of game 7 for each number of yards."""
+    lines = [f"20210912000007,2021-09-12,SF,DET,RUN,2021,{y},SHOTGUN,1,0,0,0,,0" for y in yards]
+    return f"part-{number}.txt", [HEADER, *lines] if number == 0 else lines
+
+
+def _deliver(landing, landed_at, name, *parts):
+    folder = f"landed_at_ms={landed_at}/file_name={name}"
+    _land(landing, [(landed_at // 1000 + i, folder, part, lines) for i, (part, lines) in enumerate(parts)])
+
+
+def test_parts_of_a_delivery_in_later_batches(spark, tmp_path):
+    landing, first = str(tmp_path / "landing"), 1_632_000_000_000
+    expected = [{"SF": 1 + 2 + 3}, {"SF": 1 + 2 + 3 + 4}, {"SF": 1 + 2 + 3 + 4}]
+    deliveries = [
+        [(first, [_part(0, 1), _part(1, 2, 3)])],
+        [(first, [_part(2, 4)]), (first + 10**9, [_part(0, 50)])],
+        [(first + 2 * 10**9, [_part(0, 1), _part(1, 2, 3), _part(2, 4)])],
+    ]
+    for batch, yards in zip(deliveries, expected, strict=True):
+        for landed_at, parts in batch:
+            _deliver(landing, landed_at, "week%2F1.csv", *parts)
+        jobs.stream_game_totals_upsert(play_file_stream(spark, landing), str(tmp_path / "totals")).awaitTermination()
+        jobs.incremental_file_load(play_file_stream(spark, landing), str(tmp_path / "plays")).awaitTermination()
+        got = jobs.game_totals_from_state(spark, str(tmp_path / "totals")).collect()
+        assert {r.offense_team: r.total_yards for r in got} == yards
+        assert jobs.loaded_plays(spark, str(tmp_path / "plays")).groupBy().sum("yards").first()[0] == yards["SF"]
+
+
+def test_whole_paths_tell_files_of_one_name_apart(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(landing, [(1_632_000_000, "week1", "plays.csv", GAME_A), (1_632_000_001, "week2", "plays.csv", GAME_B)])
+    for whole_path, count in ((False, 3), (True, 5)):
+        state = str(tmp_path / f"state-{whole_path}")
+        jobs.incremental_file_load(play_file_stream(spark, landing, whole_path=whole_path), state).awaitTermination()
+        assert jobs.loaded_plays(spark, state).count() == count
+
+
+TEAM = T.StructType([T.StructField("team", T.StringType())])
+
+
+def _totals(spark, path):
+    return KeyedTotals(spark, str(path), TEAM, ["plays"], buckets=2)
+
+
+def _partials(spark, **plays):
+    """Made-up totals that a batch adds; the name none stands for NULL."""
+    return spark.createDataFrame([(None if k == "none" else k, v) for k, v in plays.items()], "team string, plays long")
+
+
 def test_replayed_batch_is_applied_once(spark, tmp_path):
-    from pyspark.sql import types as T
-
-    from yardline.streaming.totals import KeyedTotals
-
-    keys = T.StructType([T.StructField("team", T.StringType())])
-    totals = KeyedTotals(spark, str(tmp_path / "totals"), keys, ["plays"])
-    # Made-up partial totals for two batches; batch 0 is applied twice, as after a crash.
-    first = spark.createDataFrame([("SF", 2), (None, 1)], "team string, plays long")
-    second = spark.createDataFrame([("SF", 3), ("KC", 1)], "team string, plays long")
-    totals.upsert(first, 0)
-    totals.upsert(first, 0)
-    totals.upsert(second, 1)
-    got = {r["team"]: r["plays"] for r in totals.read().collect()}
-    assert got == {"SF": 5, None: 1, "KC": 1}
+    totals = _totals(spark, tmp_path / "totals")
+    assert totals.read().count() == 0
+    for batch_id, plays in ((0, {"SF": 2, "none": 1}), (0, {"SF": 2, "none": 1}), (1, {"SF": 3, "KC": 1}), (2, {})):
+        totals.merge(_partials(spark, **plays), batch_id)
+    rows = totals.read().collect()
+    assert sorted(map(tuple, rows), key=repr) == [("KC", 1), ("SF", 5), (None, 1)]
+
+
+@pytest.mark.parametrize("step", ["before the rows", "before the record", "after the record"])
+def test_a_batch_stopped_at_any_step_is_applied_whole_and_once(spark, tmp_path, monkeypatch, step):
+    _totals(spark, tmp_path / "totals").merge(_partials(spark, SF=2, KC=1), 0)
+    publish, read_rows = KeyedTable._publish, KeyedTable._rows
+
+    def stop(*args):
+        if step == "after the record":
+            publish(*args)
+        raise InterruptedError(step)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_rows" if step == "before the rows" else "_publish", stop)
+        with pytest.raises(InterruptedError):
+            _totals(spark, tmp_path / "totals").merge(_partials(spark, SF=3, GB=4), 1)
+    assert KeyedTable._rows is read_rows
+    expected = {"SF": 5, "KC": 1, "GB": 4} if step == "after the record" else {"SF": 2, "KC": 1}
+    assert sorted(map(tuple, _totals(spark, tmp_path / "totals").read().collect())) == sorted(expected.items())
+    _totals(spark, tmp_path / "totals").merge(_partials(spark, SF=3, GB=4), 1)
+    rows = sorted(map(tuple, _totals(spark, tmp_path / "totals").read().collect()))
+    assert rows == [("GB", 4), ("KC", 1), ("SF", 5)]
+
+
+def test_replaced_rows_are_removed_after_some_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("yardline.streaming.totals.KEPT_BATCHES", 2)
+    totals = _totals(spark, tmp_path / "totals")
+    for batch_id in range(6):
+        totals.merge(_partials(spark, SF=1), batch_id)
+    assert totals.read().collect() == [("SF", 6)]
+    stored = [folder for folder, _, files in os.walk(tmp_path / "totals" / "rows") if any(f.endswith("parquet") for f in files)]
+    assert len(stored) == 3 and len(os.listdir(tmp_path / "totals" / "records")) == 3

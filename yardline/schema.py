@@ -44,5 +44,3 @@ HEADER_FIELDS: list[str] = [
     "Formation", "IsRush", "IsPass", "IsSack", "IsPenalty", "RushDirection", "PenaltyYards",
 ]
 HEADER_LINE = ",".join(HEADER_FIELDS)
-
-RAW_DDL = ", ".join(f"{name} STRING" for name in PLAY_COLUMNS)

@@ -5,11 +5,11 @@ sometimes behind a header line (possibly with a byte-order mark), sometimes
 with Windows line ends. Quoted fields may hold commas; a quote inside a quoted
 field is written either doubled (``""``) or backslash-escaped (``\\"``).
 
-Lines are parsed with Spark's own CSV parser (``from_csv``), one line per row,
-so parsing is spread over all tasks and never needs a whole file in one place.
-Backslash-escaped quotes are rewritten to doubled quotes first, so both styles
-parse the same way in a single pass. Short lines get NULL trailing fields and
-extra fields are dropped. Every field is then converted once, leniently.
+Lines are split by a pattern that knows quotes, one line per row, so parsing
+is spread over all tasks and never needs a whole file in one place. The split
+stops after the field past the last one needed, so no line is too long or has
+too many fields. Short lines get NULL trailing fields and extra fields are
+dropped. Every field is then converted once, leniently.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardline.functions.casts import ISO_DATE, lenient_value, type_plays
-from yardline.schema import HEADER_LINE, INT_COLUMNS, PLAY_COLUMNS, PLAY_FIELDS, RAW_DDL
+from yardline.schema import HEADER_LINE, INT_COLUMNS, PLAY_COLUMNS, PLAY_FIELDS
 
-_BAD_SHAPE = "_field_count_mismatch"
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD_SHAPE}
-# A quoted field with a backslash-escaped quote; in an unquoted field the same characters are plain text.
-_ESCAPED_IN_QUOTES = r'''(?:^|,)"(?:[^"\\]++|""|\\[^"])*+\\"'''
-_PARSE_DDL = f"{RAW_DDL}, {_BAD_SHAPE} STRING"
+# A quoted field, up to the quote that ends it; "" and \" are quotes inside it.
+_QUOTED = r'"(?:[^"\\]++|""|\\"?+)*+"'
+# A quote that never closes, or closes before the field ends, is plain text up to the next comma.
+_FIELD = rf"(?:{_QUOTED}(?=,|\z)|[^,]*+)"
 
 
 def line_text(line: Column | str) -> Column:
@@ -48,14 +47,22 @@ def is_header(line: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """Parses one line into a struct of fourteen text fields plus a shape marker.
+    """The fields of one line as they are written, quotes included: an array.
 
-    The marker field holds the line when it does not split into exactly
-    fourteen fields, and NULL otherwise.
+    Holds one field more than a play has when the line has too many, however
+    many there are.
     """
-    text = line_text(line)
-    normalized = F.when(text.rlike(_ESCAPED_IN_QUOTES), F.regexp_replace(text, r'\\"', '""')).otherwise(text)
-    return F.from_csv(normalized, _PARSE_DDL, _CSV_OPTIONS)
+    # With a comma in front of each field, every match takes up at least one character.
+    text = F.concat(F.lit(","), line_text(line))
+    needed = F.regexp_extract(text, rf"^(?:,{_FIELD}){{0,{len(PLAY_COLUMNS) + 1}}}+", 0)
+    return F.regexp_extract_all(needed, F.lit(f",({_FIELD})"), F.lit(1))
+
+
+def field_text(fields: Column | str, position: int) -> Column:
+    """The text of a field from ``split_fields``, without its quotes; NULL where the line is too short."""
+    field = F.get(fields, F.lit(position))
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'""|\\"', '"')
+    return F.when(field.startswith('"') & field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
 
 
 def parse_play_lines(
@@ -73,7 +80,7 @@ def parse_play_lines(
     """
     keep = keep or []
     parsed = lines.where(~is_blank(line)).select(*keep, split_fields(line).alias("_f"))
-    raw = parsed.select(*keep, *[F.col(f"_f.{name}").alias(name) for name in PLAY_COLUMNS])
+    raw = parsed.select(*keep, *[field_text("_f", i).alias(name) for i, name in enumerate(PLAY_COLUMNS)])
     return raw.select(
         *keep, *[lenient_value(F.col(name), dtype, date_formats).alias(name) for name, dtype in PLAY_FIELDS]
     )
@@ -161,8 +168,8 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(~is_blank("line") & ~is_header("line"))
     fields = data.select(*data.columns, split_fields("line").alias("_f")).select(
         *data.columns,
-        F.col(f"_f.{_BAD_SHAPE}").isNotNull().alias("_bad_shape"),
-        *[F.col(f"_f.{name}").alias(f"_raw_{name}") for name in PLAY_COLUMNS],
+        (F.size("_f") != len(PLAY_COLUMNS)).alias("_bad_shape"),
+        *[field_text("_f", i).alias(f"_raw_{name}") for i, name in enumerate(PLAY_COLUMNS)],
     )
     # Convert once; a field is unconvertible when its text is non-empty but its value is NULL.
     typed = fields.select(

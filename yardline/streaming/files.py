@@ -1,16 +1,13 @@
-"""Play files as they land: a file-source stream and exactly-once file handling.
-
-Files land in a folder (any depth). The stream reads them line by line with
-Spark's file source, which records every file it has handed out in its
-checkpoint, so a restart continues where the last run stopped. Each line
-carries the file's name and arrival time (its modification time).
-
-A file name may be delivered more than once. ``FileOnce`` keeps a durable
-manifest of the file names already loaded: each micro-batch keeps only the
-first delivery of names not loaded by an earlier batch. Everything a batch
-writes goes to a folder keyed by its batch id and is overwritten if the batch
-is replayed after a failure, so a replay gives the same result as the first
-attempt and no file is ever counted twice or skipped.
+"""Play files as they land: a stream of their lines, and each file loaded once.
+
+A delivery is one file name at one arrival time. It may consist of several
+parts, and these may land in different micro-batches. A name may be delivered
+again later; ``FirstDeliveries`` remembers for every name the delivery that
+counts, so that all parts of it are loaded and no redelivery is.
+
+Spark's sources record in the checkpoint what they have handed out, so a
+restart continues where the last run stopped. A micro-batch applied again after
+a failure gives the same result as the first attempt.
 """
 
 from __future__ import annotations
@@ -19,34 +16,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardline.sources.play_files import is_blank, is_header, parse_play_lines
 from yardline.schema import PLAY_COLUMNS
+from yardline.sources.play_files import is_blank, is_header, parse_play_lines
+from yardline.streaming.totals import KeyedTable
 
 ANY_AGE = "36500d"
 _NAMED_FOLDERS = "/landed_at_ms=([0-9]+)/file_name=([^/]+)/[^/]+$"
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("source_path", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
 def play_file_stream(
     spark: SparkSession,
     landing: str,
     max_files_per_trigger: int | None = None,
     max_file_age: str = ANY_AGE,
+    whole_path: bool = False,
 ) -> DataFrame:
-    """A stream of the lines of files landing under ``landing``.
+    """A stream of the lines of files landing under ``landing``, at any depth.
+
+    Columns: file_name, landed_at (the file's modification time) and line. With
+    ``whole_path`` the path stands for the name, so that files of one name in
+    different folders are different files. Files in a folder
+    ``landed_at_ms=<milliseconds>/file_name=<name>``, as Spark writes them, are
+    parts of one delivery, which takes its name and time from there.
 
-    Columns: file_name, landed_at (the file's modification time), source_path
-    and line. A file in a folder ``landed_at_ms=<milliseconds>/file_name=<name>``,
-    as Spark writes them, takes its name and time from there. Files are taken oldest first; ``max_files_per_trigger`` bounds
-    the files per micro-batch. Spark's file source skips files whose
+    Files are taken oldest first; ``max_files_per_trigger`` bounds the files
+    per micro-batch. Spark's file source skips files whose
     modification time is more than ``max_file_age`` older than the newest file
     it has seen. The default skips none; the source then remembers every file,
     which takes driver memory for each. A shorter age bounds that memory where
@@ -57,10 +50,10 @@ def play_file_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = F.col("_metadata.file_path")
     landed_ms, name = (F.nullif(F.regexp_extract(path, _NAMED_FOLDERS, group), F.lit("")) for group in (1, 2))
+    own_name = path if whole_path else F.col("_metadata.file_name")
     return reader.text(landing).select(
-        F.coalesce(F.url_decode(name), "_metadata.file_name").alias("file_name"),
+        F.coalesce(F.url_decode(name), own_name).alias("file_name"),
         F.coalesce(F.timestamp_millis(landed_ms.cast("bigint")), "_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_path").alias("source_path"),
         F.col("value").alias("line"),
     )
 
@@ -86,33 +79,20 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-class FileOnce:
-    """Keeps, in each micro-batch, only the first delivery of file names not loaded before."""
+class FirstDeliveries:
+    """Knows, across micro-batches, which delivery of each file name is its first."""
 
     def __init__(self, spark: SparkSession, state: str):
-        self.spark = spark
-        self.manifest_path = f"{state.rstrip('/')}/manifest"
-        # An empty write creates the manifest folder, so the first batch can read it.
-        spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(
-            self.manifest_path
-        )
-
-    def loaded_before(self, batch_id: int) -> DataFrame:
-        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        return manifest.where(F.col("batch_id") < F.lit(batch_id)).select("file_name")
-
-    def new_lines(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The lines of this batch's new files, and the manifest entries for them."""
-        files = batch.select("file_name", "landed_at", "source_path").distinct()
-        first = files.groupBy("file_name").agg(F.min(F.struct("landed_at", "source_path")).alias("first"))
-        fresh = (
-            first.select("file_name", "first.landed_at", "first.source_path")
-            .join(self.loaded_before(batch_id), "file_name", "left_anti")
-            .persist()
+        names = T.StructType([T.StructField("file_name", T.StringType())])
+        arrival = T.StructType([T.StructField("landed_at", T.TimestampType())])
+        self.known = KeyedTable(spark, f"{state.rstrip('/')}/deliveries", names, arrival, {"landed_at": F.min})
+
+    def of(self, batch: DataFrame) -> DataFrame:
+        """The delivery that counts for each file name in ``batch``, and whether it is new."""
+        found = batch.groupBy("file_name").agg(F.min("landed_at").alias("earliest"))
+        return found.join(self.known.read(), "file_name", "left").select(
+            "file_name", F.coalesce("landed_at", "earliest").alias("landed_at"), F.col("landed_at").isNull().alias("is_new")
         )
-        lines = batch.join(fresh.select("file_name", "source_path"), ["file_name", "source_path"], "left_semi")
-        return lines, fresh
 
-    def commit(self, fresh: DataFrame, batch_id: int) -> None:
-        write_batch_partition(fresh.select("file_name", "landed_at", "source_path"), self.manifest_path, batch_id)
-        fresh.unpersist()
+    def remember(self, deliveries: DataFrame, batch_id: int) -> None:
+        self.known.merge(deliveries.where("is_new"), batch_id)

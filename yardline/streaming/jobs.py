@@ -1,8 +1,9 @@
-"""Streaming jobs over landing play files.
+"""Streaming jobs over play files as they are delivered.
 
-Each job reads the landing folder as a stream, keeps only the first delivery
-of each file name (``FileOnce``), parses the data lines once, and updates
-durable state under its own state folder:
+Each job takes a stream of delivered lines, with the columns file_name,
+landed_at and line, such as ``play_file_stream`` gives. It keeps the first
+delivery of each file name, parses the data lines once, and updates durable
+state under its own state folder:
 
 * ``incremental_file_load`` appends the parsed plays of each new file;
 * ``streaming_season_summary`` keeps the additive parts of the six season
@@ -29,36 +30,24 @@ from yardline.operators.breakdowns import BOX_SCORE_COLUMNS, GAME_TEAM_TOTALS_SQ
 from yardline.operators.reports import DEFAULT_TEAM, SEASON_SUMMARY_SQL, SUMMARY_COLUMNS, metric_rules
 from yardline.sources.play_files import FIRST_DELIVERY_PLAYS_SQL
 from yardline.schema import PLAY_COLUMNS, SCHEMA
-from yardline.streaming.files import ANY_AGE, FileOnce, parse_data_lines, play_file_stream, write_batch_partition
+from yardline.streaming.files import FirstDeliveries, parse_data_lines, write_batch_partition
 from yardline.streaming.totals import KeyedTotals
 
-# A first run over a long backlog works through it in batches of this many files.
-FILES_PER_BATCH = 1000
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def _run(
-    spark: SparkSession,
-    landing: str,
-    state: str,
-    handle: BatchHandler,
-    max_files_per_trigger: int | None,
-    trigger: dict | None,
-    max_file_age: str,
-) -> StreamingQuery:
-    once = FileOnce(spark, state)
+def _run(lines: DataFrame, state: str, handle: BatchHandler, trigger: dict | None) -> StreamingQuery:
+    deliveries = FirstDeliveries(lines.sparkSession, state)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        lines, fresh = once.new_lines(batch, batch_id)
-        handle(parse_data_lines(lines), batch_id)
-        once.commit(fresh, batch_id)
+        counted = deliveries.of(batch)
+        handle(parse_data_lines(batch.join(counted, ["file_name", "landed_at"], "left_semi")), batch_id)
+        deliveries.remember(counted, batch_id)
         batch.unpersist()
 
-    stream = play_file_stream(spark, landing, max_files_per_trigger, max_file_age)
     return (
-        stream.writeStream.foreachBatch(each_batch)
+        lines.writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state.rstrip('/')}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -66,12 +55,9 @@ def _run(
 
 
 def incremental_file_load(
-    spark: SparkSession,
-    landing: str,
+    lines: DataFrame,
     state: str,
-    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
-    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Appends the plays of every newly landed file, each file name exactly once."""
     target = f"{state.rstrip('/')}/plays"
@@ -79,7 +65,7 @@ def incremental_file_load(
     def handle(plays: DataFrame, batch_id: int) -> None:
         write_batch_partition(plays, target, batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
+    return _run(lines, state, handle, trigger)
 
 
 def loaded_plays(spark: SparkSession, state: str) -> DataFrame:
@@ -114,25 +100,23 @@ def _summary_totals(spark: SparkSession, state: str) -> KeyedTotals:
 
 
 def streaming_season_summary(
-    spark: SparkSession,
-    landing: str,
+    lines: DataFrame,
     state: str,
     team: str = DEFAULT_TEAM,
-    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
-    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Keeps the six season totals current as play files land."""
-    totals = _summary_totals(spark, state)
+    totals = _summary_totals(lines.sparkSession, state)
 
     def handle(plays: DataFrame, batch_id: int) -> None:
-        totals.upsert(_summary_parts(plays, team), batch_id)
+        totals.merge(_summary_parts(plays, team), batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
+    return _run(lines, state, handle, trigger)
 
 
 def season_summary_from_state(spark: SparkSession, state: str) -> DataFrame:
     """The six season totals as they stand; one row, also before any file has landed."""
+    # The aggregate gives a row where nothing is stored yet.
     parts = _summary_totals(spark, state).read()
     sums = parts.agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMMARY_PARTS])
     counts = ["total_sacks", "run_plays_right_guard", "total_shotgun_plays", "team_runs"]
@@ -148,24 +132,23 @@ _GAME_KEYS = T.StructType([T.StructField("game_id", T.LongType()), T.StructField
 
 
 def _game_totals(spark: SparkSession, state: str) -> KeyedTotals:
-    return KeyedTotals(spark, f"{state.rstrip('/')}/game_totals", _GAME_KEYS, BOX_SCORE_COLUMNS)
+    # Files land soon after their games, so a batch changes few months: the game id starts with yyyymm.
+    month = F.floor(F.col("game_id") / 10**8)
+    return KeyedTotals(spark, f"{state.rstrip('/')}/game_totals", _GAME_KEYS, BOX_SCORE_COLUMNS, near=month)
 
 
 def stream_game_totals_upsert(
-    spark: SparkSession,
-    landing: str,
+    lines: DataFrame,
     state: str,
-    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
-    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Upserts per-game, per-offense box-score totals from each newly landed file."""
-    totals = _game_totals(spark, state)
+    totals = _game_totals(lines.sparkSession, state)
 
     def handle(plays: DataFrame, batch_id: int) -> None:
-        totals.upsert(plays.groupBy("game_id", "offense_team").agg(*_box_score()), batch_id)
+        totals.merge(plays.groupBy("game_id", "offense_team").agg(*_box_score()), batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
+    return _run(lines, state, handle, trigger)
 
 
 def game_totals_from_state(spark: SparkSession, state: str) -> DataFrame:
@@ -184,19 +167,16 @@ def week_start(game_date) -> F.Column:
 
 
 def _week_totals(spark: SparkSession, state: str) -> KeyedTotals:
-    return KeyedTotals(spark, f"{state.rstrip('/')}/weekly", _WEEK_KEYS, _WEEK_TOTALS)
+    return KeyedTotals(spark, f"{state.rstrip('/')}/weekly", _WEEK_KEYS, _WEEK_TOTALS, near=F.col("week_start"))
 
 
 def weekly_totals_stream(
-    spark: SparkSession,
-    landing: str,
+    lines: DataFrame,
     state: str,
-    max_files_per_trigger: int | None = FILES_PER_BATCH,
     trigger: dict | None = None,
-    max_file_age: str = ANY_AGE,
 ) -> StreamingQuery:
     """Upserts weekly plays and rushing totals per offense, by game date, late files included."""
-    totals = _week_totals(spark, state)
+    totals = _week_totals(lines.sparkSession, state)
 
     def handle(plays: DataFrame, batch_id: int) -> None:
         rush = flag_set("is_rush")
@@ -209,9 +189,9 @@ def weekly_totals_stream(
                 total_where("yards", rush).alias("rush_yards"),
             )
         )
-        totals.upsert(weekly, batch_id)
+        totals.merge(weekly, batch_id)
 
-    return _run(spark, landing, state, handle, max_files_per_trigger, trigger, max_file_age)
+    return _run(lines, state, handle, trigger)
 
 
 def weekly_totals_from_state(spark: SparkSession, state: str) -> DataFrame:
