@@ -6,9 +6,10 @@ import pytest
 
 from tests.conftest import table_folders
 from tests.helpers import bag, sql_rows
-from yardline.operators import breakdowns, quality, rankings, reports
+from yardline.operators import breakdowns, players, quality, rankings, repair, reports
 from yardline.plans import deliveries, jobs
 from yardline.sources import play_files
+from yardline.sources.tables import read_plays, read_teams
 
 CASES = {
     "total_sacks": reports.TOTAL_SACKS_SQL,
@@ -53,6 +54,10 @@ CASES = {
     "late_files": play_files.LATE_FILES_SQL,
     "player_rushing_totals": breakdowns.PLAYER_RUSHING_TOTALS_SQL,
     "table_file_reconciliation": deliveries.TABLE_FILE_RECONCILIATION_SQL,
+    "delivery_changes": deliveries.DELIVERY_CHANGES_SQL,
+    "weekly_totals_history": deliveries.WEEKLY_TOTALS_HISTORY_SQL,
+    "player_stat_lines": players.PLAYER_STAT_LINES_SQL,
+    "penalties_by_infraction": players.PENALTIES_BY_INFRACTION_SQL,
 }
 
 
@@ -61,3 +66,9 @@ CASES = {
 def test_matches_expected_sql(spark, folder, name):
     got = bag(getattr(jobs, name)(spark, folder).collect())
     assert got == sql_rows(folder, CASES[name])
+
+
+@pytest.mark.parametrize("folder", table_folders())
+def test_repairs_match_expected_sql(spark, folder):
+    got = repair.repair_plays(read_plays(spark, folder), read_teams(spark, folder))
+    assert bag(got.collect()) == sql_rows(folder, repair.REPAIRED_PLAYS_SQL)

@@ -196,17 +196,21 @@ def summary_rollup(plays: DataFrame) -> DataFrame:
         total_where("yards", rush).alias("rush_yards"),
         count_where(flag_set("is_sack")).alias("sacks"),
     )
-    return _with_overall_row(found, ["plays", "rush_attempts", "sacks"]).select(
+    return _with_overall_row(found, ["season_year", "offense_team"], ["plays", "rush_attempts", "sacks"]).select(
         "level", "season_year", "offense_team", "plays", "rush_attempts", "rush_yards", "sacks"
     )
 
 
-def _with_overall_row(found: DataFrame, counts: list[str]) -> DataFrame:
-    """``found`` with a row of level 'all' even if it is empty, where counts are 0."""
-    overall = found.sparkSession.createDataFrame([("all",)], "overall string")
-    filled = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts}
-    joined = found.join(overall, F.col("level") == F.col("overall"), "full_outer")
-    return joined.withColumns({"level": F.coalesce("level", "overall"), **filled})
+def _with_overall_row(found: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
+    """``found`` with a row of level 'all' even if it is empty, where counts are 0.
+
+    That row is added with counts of 0 and joins the one that is there.
+    """
+    nothing = F.struct(F.lit("all").alias("level"), *[F.lit(0).alias(c) for c in counts])
+    overall = found.sparkSession.range(0, 1, 1, 1).select(nothing.alias("row")).select("row.*")
+    rows = found.unionByName(overall, allowMissingColumns=True)
+    totals = [c for c in found.columns if c not in ("level", *keys)]
+    return rows.groupBy("level", *keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in totals])
 
 
 def player_rushing_totals(plays: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ def distinct_games(plays: DataFrame) -> DataFrame:
     """Exact distinct games per season and overall; a game in two seasons counts once overall."""
     level = F.when(F.grouping_id() == 0, F.lit("season")).otherwise(F.lit("all"))
     found = plays.rollup("season_year").agg(level.alias("level"), F.count_distinct("game_id").alias("games"))
-    return _with_overall_row(found, ["games"]).select("level", "season_year", "games")
+    return _with_overall_row(found, ["season_year"], ["games"]).select("level", "season_year", "games")
 
 
 def conference_rush_summary(plays: DataFrame, teams: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardline.operators import breakdowns, quality, rankings, ratings, reports, sketches
+from yardline.operators import breakdowns, intervals, players, quality, rankings, ratings, reports, sketches
 from yardline.plans import deliveries, menu
 from yardline.sources import play_files
 from yardline.sources.tables import read_play_csv_lines, read_plays, read_raw_plays, read_teams
@@ -214,3 +214,23 @@ def play_call_forecast(spark: SparkSession, folder: str, **parameters) -> DataFr
 
 def table_file_reconciliation(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     return deliveries.table_file_reconciliation(read_plays(spark, folder), read_play_csv_lines(spark, folder), **parameters)
+
+
+def delivery_changes(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return deliveries.delivery_changes(read_play_csv_lines(spark, folder), **parameters)
+
+
+def weekly_totals_history(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return deliveries.weekly_totals_history(read_play_csv_lines(spark, folder), **parameters)
+
+
+def player_stat_lines(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return players.player_stat_lines(read_plays(spark, folder), **parameters)
+
+
+def penalties_by_infraction(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return players.penalties_by_infraction(read_plays(spark, folder), **parameters)
+
+
+def ypr_intervals(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return intervals.ypr_intervals(read_plays(spark, folder), **parameters)

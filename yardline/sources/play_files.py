@@ -58,6 +58,11 @@ def split_fields(line: Column | str) -> Column:
     return F.regexp_extract_all(needed, F.lit(f",({_FIELD})"), F.lit(1))
 
 
+def _split_once(line: Column | str) -> Column:
+    """The fields of one line, exploded as one row, so that a filter on a field does not split the line again."""
+    return F.explode(F.array(split_fields(line)))
+
+
 def field_text(fields: Column | str, position: int) -> Column:
     """The text of a field from ``split_fields``, without its quotes; NULL where the line is too short."""
     field = F.get(fields, F.lit(position))
@@ -79,7 +84,7 @@ def parse_play_lines(
     are tried in turn on each game date.
     """
     keep = keep or []
-    parsed = lines.where(~is_blank(line)).select(*keep, split_fields(line).alias("_f"))
+    parsed = lines.where(~is_blank(line)).select(*keep, _split_once(line).alias("_f"))
     raw = parsed.select(*keep, *[field_text("_f", i).alias(name) for i, name in enumerate(PLAY_COLUMNS)])
     return raw.select(
         *keep, *[lenient_value(F.col(name), dtype, date_formats).alias(name) for name, dtype in PLAY_FIELDS]
@@ -166,7 +171,7 @@ def classify_play_lines(lines: DataFrame) -> DataFrame:
     are skipped. Output: the input columns, the reason, and the typed plays.
     """
     data = lines.where(~is_blank("line") & ~is_header("line"))
-    fields = data.select(*data.columns, split_fields("line").alias("_f")).select(
+    fields = data.select(*data.columns, _split_once("line").alias("_f")).select(
         *data.columns,
         (F.size("_f") != len(PLAY_COLUMNS)).alias("_bad_shape"),
         *[field_text("_f", i).alias(f"_raw_{name}") for i, name in enumerate(PLAY_COLUMNS)],
@@ -268,6 +273,17 @@ RELOAD_AND_COUNT_SACKS_SQL = f"SELECT count(*) AS total_sacks FROM ({CSV_SCAN_SQ
 FIRST_DELIVERY_PLAYS_SQL = (
     f"SELECT {_sql_typed(_SQL_FIELDS)} FROM ({_sql_split(_SQL_FIRST)}) p WHERE NOT ({_SQL_HEADER})"
 )
+# The plays of every delivery, with its file_name and landed_at.
+DELIVERED_PLAYS_SQL = (
+    f"SELECT file_name, landed_at, {_sql_typed(_SQL_FIELDS)} FROM ({_sql_split(_SQL_DEDUPED)}) p WHERE NOT ({_SQL_HEADER})"
+)
+# The same with game dates in any of the formats yyyy-MM-dd, M/d/yyyy and yyyy/MM/dd.
+_SQL_ANY_DATE = (
+    f"coalesce({_sql_value('v[2]', 'game_date')}, "
+    "CASE WHEN regexp_full_match(v[2], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(v[2], '%m/%d/%Y')::DATE "
+    "WHEN regexp_full_match(v[2], '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_strptime(v[2], '%Y/%m/%d')::DATE END)"
+)
+DELIVERED_PLAYS_ANY_DATE_SQL = DELIVERED_PLAYS_SQL.replace(_sql_value("v[2]", "game_date"), _SQL_ANY_DATE)
 _SQL_BAD_NUMBER = " OR ".join(
     f"(nullif(v[{i + 1}], '') IS NOT NULL AND {_sql_value(f'v[{i + 1}]', name)} IS NULL)"
     for i, name in enumerate(PLAY_COLUMNS)
