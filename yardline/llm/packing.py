@@ -27,7 +27,7 @@ from yardline.llm.workspace import stored
 from yardline.sources.tables import read_table
 
 CAPACITY = 2048
-WINDOW_TOKENS = 4096 * CAPACITY
+WINDOW_TOKENS = 1024 * CAPACITY
 TOKEN_BYTES = 4
 BATCH_TOKENS = 1 << 20
 # About what prose has. Other texts make windows larger or smaller, by a factor of four at most upwards.
@@ -109,18 +109,19 @@ def _pieces(batches: Iterable[pa.RecordBatch], path: str, capacity: int, end_id:
 
 
 def _packed(batches: Iterable[pa.RecordBatch], capacity: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The pieces of one task, packed together and in the order of their sequences."""
-    window = pa.Table.from_batches(batches, schema=pa.schema(list(schema)[:-2]))
-    if not window.num_rows:
-        return
-    lengths = window["length"].to_pylist()
-    sequences = pack(lengths, capacity)
+    """The pieces of one task, as they come, with their places after packing all of them together."""
+    word_tokenizer.cache_clear()  # all texts are encoded by now, and the words it knows take much memory
+    window = list(batches)
+    lengths = [length for batch in window for length in batch.column("length").to_pylist()]
     first_id = TaskContext.get().partitionId() << 33
-    ids = np.repeat(np.arange(first_id, first_id + len(sequences)), [len(s) for s in sequences])
-    offsets = [at for s in sequences for at in accumulate((lengths[i] for i in s[:-1]), initial=0)]
-    ordered = window.take(pa.array([i for s in sequences for i in s]))
-    columns = [*ordered.columns, pa.chunked_array([pa.array(ids)]), pa.chunked_array([pa.array(offsets, pa.int64())])]
-    yield from pa.Table.from_arrays(columns, schema=schema).to_batches()
+    ids, offsets = np.zeros((2, len(lengths)), np.int64)
+    for sequence_id, sequence in enumerate(pack(lengths, capacity), first_id):
+        ids[sequence] = sequence_id
+        offsets[sequence] = list(accumulate((lengths[i] for i in sequence[:-1]), initial=0))
+    start = 0
+    for batch in window:
+        rows = slice(start, start := start + batch.num_rows)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids[rows]), pa.array(offsets[rows])], schema=schema)
 
 
 def pack_documents(
