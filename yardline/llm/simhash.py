@@ -130,7 +130,7 @@ def trie_links(values: np.ndarray, depth: int, lead: int, budget: int) -> tuple[
         return values, values
     for allowed in sorted({min(1, budget), budget}):
         i, j = _walk(values, roots, depth, min(lead, allowed), allowed)
-        roots = _merge(roots, i, j)
+        roots = merged_roots(roots, i, j)
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return values[linked], values[roots[linked]]
 
@@ -176,7 +176,7 @@ def _walk(values, roots, depth, lead, budget):
     return np.concatenate(found, axis=1)
 
 
-def _merge(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+def merged_roots(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """The smallest index that each index reaches over the old groups and the new links."""
     while True:
         low = np.minimum(roots[i], roots[j])
