@@ -17,6 +17,8 @@ import base64
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,7 @@ PAIRS_AT_ONCE = 8_000_000
 # A word starts at a single space, unless more white space follows; any other space belongs to the word before it.
 _WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
+_SPACES_MEET = re.compile(r" \s|\s ")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -132,26 +135,37 @@ class TokenPair:
         self.b_lengths = np.array(list(map(len, self.b_bytes)))
 
     def _tokens_a(self, words: list[str], ends: np.ndarray) -> np.ndarray:
+        together = " " + " ".join(words) if words else ""
         # White space at the end of a word could join with the space of the next.
-        if not any(w[:1].isspace() or w[-1:].isspace() or not w for w in words):
-            a = np.array(self.ranks.encode_ordinary("".join([" " + w for w in words])), np.int64)
+        if not _SPACES_MEET.search(together + " "):
+            a = np.array(self.ranks.encode_ordinary(together), np.int64)
             if np.isin(ends, np.cumsum(self.a_lengths[a])).all():
                 return a
-        return np.array([i for w in words for i in self.ranks.encode_ordinary(" " + w)], np.int64)
+        return np.array([i for word in words for i in self.ranks.encode_ordinary(" " + word)], np.int64)
+
+    def _tokens_b(self, words: list[str], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words that their bytes give back, and which words these are."""
+        found = self.pieces.encode(words, num_threads=1)
+        b = np.fromiter(chain.from_iterable(found), np.int64)
+        sizes = np.array(list(map(len, found)))
+        texts = list(map(self.b_bytes.__getitem__, b.tolist()))
+        if b"".join(texts) == (" " + " ".join(words)).encode():
+            if (np.cumsum(self.b_lengths[b])[np.cumsum(sizes) - 1] == ends).all():
+                return b, np.ones(len(words), bool)
+        lasts = np.cumsum(sizes).tolist()
+        joined = (b"".join(texts[first:last]) for first, last in zip([0, *lasts], lasts))
+        whole = np.array([text == b" " + word.encode() for text, word in zip(joined, words)], bool)
+        return b[np.repeat(whole, sizes)], whole
 
     def align(self, words: list[str]) -> tuple[Alignment, np.ndarray]:
         """The tokens of all words, and which words both tokenizers give back byte for byte.
 
         Words that are not given back have no tokens.
         """
-        found = self.pieces.encode(words, num_threads=1)
-        joined = [b"".join(map(self.b_bytes.__getitem__, ids)) for ids in found]
-        whole = np.array([text == b" " + w.encode() for text, w in zip(joined, words)], bool)
-        kept = np.flatnonzero(whole)
-        words, found = [words[i] for i in kept], [found[i] for i in kept]
-        ends = np.cumsum([len(joined[i]) for i in kept])
-        a = self._tokens_a(words, ends)
-        b = np.array([i for ids in found for i in ids], np.int64)
+        lengths = np.array([len(word.encode()) + 1 for word in words], np.int64)
+        b, whole = self._tokens_b(words, np.cumsum(lengths))
+        kept, ends = np.flatnonzero(whole), np.cumsum(lengths[whole])
+        a = self._tokens_a(words if whole.all() else [words[i] for i in kept], ends)
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
         size = int(ends[-1]) if len(ends) else 0
         a_rows = Incidence(np.concatenate([[0], a_ends]), np.arange(size))
@@ -166,6 +180,12 @@ class TokenPair:
         )
 
 
+@lru_cache(maxsize=1)
+def token_pair(ranks: str, pieces: str) -> TokenPair:
+    """The tokenizers of this Python process, read once for all its tasks."""
+    return TokenPair(ranks, pieces)
+
+
 class Lexicon:
     """What is known about the words in use, learned in blocks as texts need them."""
 
@@ -316,7 +336,7 @@ def linked_tokens(documents: DataFrame, ranks: str, pieces: str, by_group: bool
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return PairLexicon(TokenPair(ranks, pieces), by_group).document_counts(batches)
+        return PairLexicon(token_pair(ranks, pieces), by_group).document_counts(batches)
 
     found = documents.select("text").mapInArrow(count, "pair long, documents long")
     return found.groupBy("pair").agg(F.sum("documents").alias("documents"))
@@ -364,7 +384,7 @@ def align_tokenizers(
             fields.append(rows.schema["text"])
 
         def add_facts(batches: Iterator[pa.RecordBatch], table=table, names=[f.name for f in fields]) -> Iterator[pa.RecordBatch]:
-            return FactLexicon(TokenPair(ranks, pieces), *table.value).documents_with_facts(batches, names)
+            return FactLexicon(token_pair(ranks, pieces), *table.value).documents_with_facts(batches, names)
 
         rows = rows.mapInArrow(add_facts, T.StructType(fields))
     return rows.withColumnRenamed("key", key)
