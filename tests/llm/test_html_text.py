@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from yardline.llm.html_text import main_text, main_text_of
@@ -70,6 +72,31 @@ def test_fragments_and_broken_markup(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2 id="search-algorithms">Search</h2>', "Search"),
+        (f'<section id="related-work"><h2>Related work</h2><p>{LONG}</p></section>', f"Related work\n{LONG}"),
+        ('<h2><span id="Social_history">Social history</span></h2>', "Social history"),
+        ('<p>You should <em class="notice">never</em> guess.</p>', "You should never guess."),
+        (f'<div class="commentary"><p>{LONG}</p></div>', LONG),
+        ('<p title="a"">With a stray quote.</p><p class="b">Next.</p>', "With a stray quote.\nNext."),
+        ('<p>Before <svg class="i"/> and after.</p>', "Before and after."),
+        ("<ul><li><a href='/1'>Source one</a></li><li><a href='/2'>Source two</a></li></ul>", "Source one\nSource two"),
+        ('<p>Seen <span hidden>not seen <span>at all</span></span>again.</p>', "Seen again."),
+    ],
+)
+def test_nothing_inside_an_article_is_lost(part, text):
+    assert main_text(FRAME.format(f"<article><p>{LONG}</p>{part}<p>{LONG}</p></article>")) == f"{LONG}\n{text}\n{LONG}"
+
+
+@pytest.mark.parametrize("tag", ["<div>", '<div class="ad">', '<span class="ad">', "<pre>", "<ul><li>", "</div><i><section>"])
+def test_many_open_tags_take_linear_time(tag):
+    start = time.process_time()
+    assert LONG in main_text(tag * 50_000 + LONG) or "ad" in tag
+    assert time.process_time() - start < 5
+
+
 def test_very_long_and_deep_pages():
     assert main_text("<article>" + f"<p>{LONG}</p>" * 20_000 + "</article>").count("\n") == 19_999
     assert main_text("<div>" * 2000 + LONG) == LONG

@@ -12,8 +12,10 @@ it in the same container belongs to it too, so short paragraphs and headings sta
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -24,7 +26,8 @@ from yardline.sources.tables import read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)",
+    # A quote opens a value only after an equals sign; elsewhere it is a slip.
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)",
     re.S,
 )
 ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
@@ -32,6 +35,7 @@ NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript template iframe svg math xmp noembed noframes".split())
+SELF_CLOSED = {"svg", "math"}
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -48,9 +52,9 @@ BOILERPLATE = set(
     share sharing social follow tags search form complementary contentinfo header
     """.split()
 )
-BOILERPLATE_STARTS = ("comment", "sidebar", "cookie", "advert", "newsletter")
-# Names that start so are given to these parts themselves, not to layouts around a page's text.
-REMOVED_STARTS = ("comment", "cookie", "advert", "newsletter")
+# Parts of a page that are never its text, by the first word of a class. Longer words, such as commentary, are others.
+REMOVED = re.compile(r"(?:comment|cookie|advert|newsletter)(?:s|list|form|box|area|bar|banner|ising|isements?)?(?![a-z])")
+SIDEBAR = "sidebar"
 DOUBT = 8
 CONTENT = {"article", "main"}
 # A start tag here ends these open elements, as their end tags may be left out.
@@ -62,148 +66,214 @@ SCOPES = set("ul ol dl table td th div section article main body html blockquote
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？…]")
 
 
-@dataclass
-class Block:
-    """A run of text between block elements; ``path`` holds the (name, number) of each element around it.
+@dataclass(eq=False, slots=True)
+class Element:
+    """An element around text, with what it takes over from the elements around it.
 
-    ``doubts`` holds the words in the names of those elements that often, but not always, mean boilerplate.
+    ``boilerplate`` is true if one of them is surely no content; ``doubts``
+    holds the words in their names that often, but not always, say so. Elements
+    with the same names from the root down share a number, ``role``.
     """
 
-    path: tuple[tuple[str, int], ...]
-    boilerplate: bool
+    name: str
+    parent: Element | None
+    role: int
+    boilerplate: bool = False
     doubts: frozenset[str] = frozenset()
+    article: Element | None = None
+    main: Element | None = None
+    depth: int = 0
+
+    def content(self) -> Element | None:
+        """The outermost article around this, or else the outermost main element."""
+        return self.article or self.main
+
+
+@dataclass
+class Block:
+    """A run of text between block elements."""
+
+    inside: Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
     def text(self) -> str:
         return " ".join("".join(self.parts).split())
 
-    def in_content(self) -> bool:
-        return any(name in CONTENT for name, _ in self.path)
-
     def role(self) -> tuple:
-        return (self.doubts, *(name for name, _ in self.path))
+        return self.inside.doubts, self.inside.role
+
+
+def _is_hidden(attributes: list[tuple[str, str]]) -> bool:
+    return any(
+        name == "hidden" and value != "false"
+        or name == "aria-hidden" and value.strip() == "true"
+        or name == "style" and NOT_SHOWN.search(value)
+        for name, value in attributes
+    )
+
+
+def _attributes(text: str) -> list[tuple[str, str]]:
+    return [(name.lower(), "".join(values).lower()) for name, *values in ATTRIBUTE.findall(text)]
 
 
-def _judged(tag: str, attributes: str, inside: tuple) -> tuple[bool, frozenset[str]]:
+def _judged(tag: str, text: str, in_content: bool) -> tuple[bool, frozenset[str]]:
     """Whether an element is surely boilerplate, and the words that make it doubtful."""
-    sure = tag in NEVER_CONTENT
-    in_content = bool(CONTENT & {name for name, _ in inside})  # an article's own header holds its title
     if tag in ("html", "body"):
         return False, frozenset()
-    sure |= tag == "header" and not in_content
-    if sure or not attributes.strip():
+    sure = tag in NEVER_CONTENT or tag == "header" and not in_content  # an article's own header holds its title
+    if sure or not text.strip():
         return sure, frozenset()
-    names: list[str] = []
-    for name, *values in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" and value != "false" or name == "aria-hidden" and value.strip() == "true":
-            return True, frozenset()
-        if name == "style" and NOT_SHOWN.search(value):
-            return True, frozenset()
-        if name in ("class", "id", "role"):
-            names += value.split()
+    attributes = _attributes(text)
+    if _is_hidden(attributes):
+        return True, frozenset()
+    names = [n for name, value in attributes if name in ("class", "role") for n in value.split()]
+    # An id names one place, such as a chapter, so only the whole of it can say what the element is.
+    names += [value for name, value in attributes if name == "id" and value.isalpha()]
     words = {w for n in names for w in re.split(r"[^a-z]+", n)}
-    if in_content and (tag == "header" or "header" in words):
-        return False, frozenset()
-    if tag in CONTENT or words & CONTENT:
+    if in_content and (tag == "header" or "header" in words) or tag in CONTENT or words & CONTENT:
         return False, frozenset()
-    if any(n.startswith(REMOVED_STARTS) for n in names):
+    if any(map(REMOVED.match, names)):
         return True, frozenset()
     # Part of a longer name, as in has-sidebar, a word says something else than alone.
-    found = {w if w in names else f"-{w}" for w in words if w in BOILERPLATE or w.startswith(BOILERPLATE_STARTS)}
-    return False, frozenset(found)
+    doubtful = (w for w in words if w in BOILERPLATE or w.startswith(SIDEBAR) or REMOVED.match(w))
+    return False, frozenset(w if w in names else f"-{w}" for w in doubtful)
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The page's text in order, split at block elements, with character references decoded."""
-    open_elements: list[tuple[str, int, bool, frozenset[str]]] = []
-    path: tuple[tuple[str, int], ...] = ()
+def _tokens(html: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Each tag with the text before it, and at last the text after all tags; what scripts and the like hold is skipped."""
+    at = start = 0
+    parts: list[str] = []
+    while found := TOKEN.search(html, at):
+        parts.append(html[start : found.start()])
+        at = start = found.end()
+        tag = (found["tag"] or "").lower()
+        if not tag:
+            continue
+        if tag in RAW and not found["close"]:
+            if not (tag in SELF_CLOSED and found["attributes"].endswith("/")):
+                end = _end_of(tag).search(html, at)
+                at = start = end.end() if end else len(html)
+            continue
+        yield "".join(parts), found
+        parts = []
+    yield "".join(parts) + html[start:], None
+
+
+@lru_cache
+def _end_of(tag: str) -> re.Pattern:
+    return re.compile(rf"</{tag}\b[^>]*>", re.I)
+
+
+def _inline_ends(tokens: list[tuple[str, re.Match | None]]) -> dict[int, int]:
+    """For each inline start tag the place of its end tag."""
+    opened: dict[str, list[int]] = {}
+    ends = {}
+    for i, (_, found) in enumerate(tokens):
+        if found and (tag := found["tag"].lower()) in INLINE:
+            if not found["close"]:
+                opened.setdefault(tag, []).append(i)
+            elif opened.get(tag):
+                ends[opened[tag].pop()] = i
+    return ends
+
+
+def blocks_of(html: str) -> tuple[list[Block], list[Element]]:
+    """The page's text in order, split at block elements, with character references decoded; and all elements."""
+    root = Element("", None, 0)
+    elements, stack, opened = [root], [root], Counter()
+    roles: dict[tuple[int, str], int] = {}
     blocks: list[Block] = []
     current: Block | None = None
-    number = links = at = 0
+    links = skipped = 0
+    tokens = list(_tokens(html))
+    inline_ends = _inline_ends(tokens)
 
     def add(raw: str) -> None:
         nonlocal current
         if not raw:
             return
         if current is None:
-            doubts = frozenset().union(*(e[3] for e in open_elements))
-            current = Block(path, any(e[2] for e in open_elements), doubts)
+            current = Block(stack[-1])
             blocks.append(current)
         text = unescape(raw)
         current.parts.append(text)
         if links:
             current.linked += len(text.strip())
 
-    while found := TOKEN.search(html, at):
-        add(html[at : found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
-        if not tag:
-            continue
-        if tag in RAW and not found["close"]:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+    def close(k: int) -> None:
+        opened.subtract(e.name for e in stack[k:])
+        del stack[k:]
+
+    for i, (text, found) in enumerate(tokens):
+        if i <= skipped and skipped:
             continue
+        add(text)
+        if not found:
+            break
+        tag, inside = found["tag"].lower(), stack[-1]
         if tag in INLINE:
             if tag == "br":
                 add(" ")
             elif tag == "a":
                 links = 0 if found["close"] else 1
-            elif not found["close"] and any(_judged(tag, found["attributes"], path)):
-                at = _after_element(html, at, tag)
+            elif i in inline_ends and found["attributes"].strip():
+                if inside.content():
+                    left_out = _is_hidden(_attributes(found["attributes"]))
+                else:
+                    left_out = any(_judged(tag, found["attributes"], False))
+                if left_out:
+                    skipped = inline_ends[i]
             continue
         current, links = None, 0
         if found["close"]:
-            for k in range(len(open_elements) - 1, -1, -1):
-                if open_elements[k][0] == tag:
-                    del open_elements[k:]
-                    break
+            if opened[tag] > 0:
+                close(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].name == tag))
         elif tag not in VOID:
-            if open_elements and open_elements[-1][0] == "p":
-                open_elements.pop()
-            ended = CLOSES.get(tag, ())
-            for k in range(len(open_elements) - 1, -1, -1):
-                if open_elements[k][0] in ended:
-                    del open_elements[k:]
-                    break
-                if open_elements[k][0] in SCOPES:
-                    break
-            number += 1
-            inside = tuple(e[:2] for e in open_elements)
-            open_elements.append((tag, number, *_judged(tag, found["attributes"], inside)))
-        path = tuple(e[:2] for e in open_elements)
-    add(html[at:])
-    return [b for b in blocks if b.text()]
-
-
-def _after_element(html: str, at: int, tag: str) -> int:
-    """The position after the element that has just been opened."""
-    depth = 1
-    for found in re.compile(rf"<(/?){re.escape(tag)}\b[^>]*>", re.I).finditer(html, at):
-        depth += -1 if found[1] else 1
-        if not depth:
-            return found.end()
-    return at
+            if inside.name == "p":
+                close(len(stack) - 1)
+            if ended := CLOSES.get(tag):
+                for k in range(len(stack) - 1, 0, -1):
+                    if stack[k].name in ended:
+                        close(k)
+                        break
+                    if stack[k].name in SCOPES:
+                        break
+            inside = stack[-1]
+            boilerplate, doubts = _judged(tag, found["attributes"], inside.content() is not None)
+            role = roles.setdefault((inside.role, tag), len(roles) + 1)
+            element = Element(
+                tag, inside, role, inside.boilerplate or boilerplate, inside.doubts | doubts, inside.article, inside.main, len(stack)
+            )
+            if tag == "article":
+                element.article = element.article or element
+            elif tag == "main":
+                element.main = element.main or element
+            stack.append(element)
+            elements.append(element)
+            opened[tag] += 1
+    return [b for b in blocks if b.text()], elements
 
 
 def path_scores(blocks: list[Block]) -> dict[tuple, float]:
     """For each role of blocks, the fused and smoothed ratios of text and punctuation, lower for each doubt."""
     totals: dict[tuple, list[float]] = {}
+    elements: dict[tuple, Element] = {}
     for block in blocks:
         text = block.text()
+        elements.setdefault(block.role(), block.inside)
         total = totals.setdefault(block.role(), [0, 0, 0])
         total[0] += 1
         total[1] += max(0, len(text) - block.linked)
         total[2] += len(PUNCTUATION.findall(text)) if not block.linked else 0
     paths = list(totals)  # in page order
     ratios = [(length / n, marks / n) for n, length, marks in totals.values()]
+    around = [(doubts, elements[doubts, role].parent and elements[doubts, role].parent.role) for doubts, role in paths]
     scores = {}
     for i, path in enumerate(paths):
-        near = [ratios[k] for k in range(max(0, i - 1), min(len(paths), i + 2)) if paths[k][:-1] == path[:-1]]
+        near = [ratios[k] for k in range(max(0, i - 1), min(len(paths), i + 2)) if around[k] == around[i]]
         length, marks = (sum(r[k] for r in near) / len(near) for k in (0, 1))
-        scores[path] = length * (1 + marks) * (4 if CONTENT & set(path) else 1) / DOUBT ** len(path[0])
+        scores[path] = length * (1 + marks) * (4 if elements[path].content() else 1) / DOUBT ** len(path[0])
     return scores
 
 
@@ -212,43 +282,47 @@ def main_text(html: str | None) -> str:
 
     White space inside a block becomes one space. Nothing is cut.
     """
-    blocks = [b for b in blocks_of(html or "") if not b.boilerplate]
+    blocks, elements = blocks_of(html or "")
+    blocks = [b for b in blocks if not b.inside.boilerplate]
     if not blocks:
         return ""
     scores = path_scores(blocks)
     threshold = max(scores.values()) / 4
     chosen = [b for b in blocks if scores[b.role()] >= threshold]
-    if any(b.in_content() for b in chosen):
-        chosen = [b for b in chosen if b.in_content() or not b.doubts]
+    if any(b.inside.content() for b in chosen):
+        chosen = [b for b in chosen if b.inside.content() or not b.inside.doubts]
     kept = set(map(id, chosen))
-    containers = _containers(chosen)
-    cleared = frozenset().union(*(b.doubts for b in chosen))
+    contained = _containers(chosen)
+    for element in elements:  # parents come first
+        if element.parent in contained:
+            contained.add(element)
+    cleared = frozenset().union(*(b.inside.doubts for b in chosen))
 
     def belongs(block: Block) -> bool:
-        if id(block) in kept:
-            return True
-        return block.doubts <= cleared and any(block.path[:k] in containers for k in range(len(block.path) + 1))
+        return id(block) in kept or block.inside in contained and block.inside.doubts <= cleared
 
     return "\n".join(b.text() for b in blocks if belongs(b) and not _is_menu(b))
 
 
-def _containers(chosen: list[Block]) -> set[tuple[tuple[str, int], ...]]:
+def _containers(chosen: list[Block]) -> set[Element]:
     """Every article, or else main element, with chosen text; without any, the innermost element around all of it."""
-    found = set()
-    for block in chosen:
-        names = [name for name, _ in block.path]
-        if inside := next((name for name in ("article", "main") if name in names), None):
-            found.add(block.path[: names.index(inside) + 1])
-    if found:
+    if found := {content for b in chosen if (content := b.inside.content())}:
         return found
-    first, last = min(b.path for b in chosen), max(b.path for b in chosen)
-    shared = next((k for k, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))
-    return {first[:shared]}
+    first, last = chosen[0].inside, chosen[-1].inside
+    while first is not last:
+        if first.depth >= last.depth:
+            first = first.parent
+        else:
+            last = last.parent
+    return {first}
 
 
 def _is_menu(block: Block) -> bool:
-    """A list entry or table cell that is nothing but links."""
-    return block.linked >= len(block.text()) > 0 and any(name in ("li", "td") for name, _ in block.path[-2:])
+    """A list entry or table cell outside any article that is nothing but links."""
+    if block.inside.content() or block.linked < len(block.text()):
+        return False
+    near = (block.inside, block.inside.parent)
+    return any(element and element.name in ("li", "td") for element in near)
 
 
 def main_text_of(html: Column | str) -> Column:
