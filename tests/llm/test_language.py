@@ -61,6 +61,21 @@ def test_keeps_clean_rows_with_all_columns(spark):
     assert kept.columns == [*rows.columns, "accepted"] and kept.count() == 80
 
 
+def test_texts_in_unlearned_languages_are_rejected(spark):
+    model = fit_language_model(corpus(spark, 300))
+    classify = classifier(model)
+    assert sum(not classify(speech(lang, seed))[2] for seed in range(2000, 2100) for lang in LETTERS) <= 4
+    for letters in ("cfhjpqxy", "abdeilmnogkrstuvwz"):
+        words = ["".join(random.Random(f"{letters}{k}").choices(letters, k=4 + k % 6)) for k in range(120)]
+        texts = [" ".join(random.Random(seed).choices(words, k=60)) for seed in range(50)]
+        assert not any(classify(text)[2] for text in texts)
+
+
+def test_a_corpus_without_labels_is_kept_whole(spark):
+    rows = documents(spark, [speech("aa", 1), "", None], lang=None)
+    assert keep_identified(rows).count() == 3
+
+
 def test_empty_table(spark):
     assert keep_identified(documents(spark, [])).count() == 0
     assert classifier(fit_language_model(documents(spark, ["text without a label"], lang=None)))("text") == ("und", 0.0, False)

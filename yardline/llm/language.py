@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 import zstandard
@@ -21,17 +21,21 @@ from yardline.sources.tables import read_table
 
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+LEAST_MARGIN = 0.001
 RESULT_TYPE = "language string, score double, accepted boolean"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``dictionaries``: the raw content for each language, as (language, UTF-8 bytes)."""
+    """``dictionaries``: the raw content for each language, as (language, UTF-8 bytes).
+
+    Texts for which the runner-up needs less than ``min_margin`` more bytes, as a share, are rejected.
+    """
 
     dictionaries: tuple[tuple[str, bytes], ...]
     level: int = 3
     block_bytes: int = 2048
-    min_margin: float = 0.001
+    min_margin: float = LEAST_MARGIN
 
 
 def letters_only(text: str) -> str:
@@ -44,32 +48,48 @@ def fit_language_model(
     key: str = "doc_id",
     texts_per_language: int = 512,
     dictionary_bytes: int = 1 << 18,
+    rejected_share: float = 0.002,
     **settings,
 ) -> LanguageModel:
     """Builds one dictionary per distinct non-null ``lang`` from the columns ``text`` and ``lang``.
 
-    At most ``texts_per_language`` rows per language are read and at most
-    ``dictionary_bytes`` of their text is kept, so only that much reaches the
-    driver. Rows are picked by a hash of ``key``: one row from each of
-    ``texts_per_language`` hash ranges, whatever the size of the table.
-    Null and letterless texts teach nothing; a language with no other text is
-    left out.
+    At most twice ``texts_per_language`` rows per language are read and at most
+    ``dictionary_bytes`` of the text of half of them is kept, so only that much
+    reaches the driver. Rows are picked by a hash of ``key``: two rows from each
+    of ``texts_per_language`` hash ranges, whatever the size of the table. The
+    other half sets the margin for rejection, so that ``rejected_share`` of its
+    rightly recognised texts would be rejected. Null and letterless texts teach
+    nothing; a language with no other text is left out.
     """
     ranges = F.pmod(F.xxhash64(key), F.lit(texts_per_language))
     picked = (
         labelled.where(F.col("lang").isNotNull())
         .groupBy("lang", ranges.alias("range"))
-        .agg(F.min(key).alias(key))
-        .select(key)
+        .agg(F.min(key).alias("first"), F.max(key).alias("last"))
+        .select(F.explode(F.array_distinct(F.array("first", "last"))).alias(key), (F.col("first") == F.col(key)).alias("taught"))
+        .groupBy(key)
+        .agg(F.max("taught").alias("taught"))
     )
     sample: dict[str, dict[str, None]] = {}
-    rows = labelled.select(key, "lang", "text").join(F.broadcast(picked), key, "left_semi")
+    others: list[tuple[str, str]] = []
+    rows = labelled.select(key, "lang", "text").join(F.broadcast(picked), key)
     for row in rows.where("lang IS NOT NULL AND text IS NOT NULL").orderBy(key, "lang", "text").toLocalIterator():
         if text := letters_only(row["text"]):
-            sample.setdefault(row["lang"], {})[text] = None
-    return LanguageModel(
+            if row["taught"]:
+                sample.setdefault(row["lang"], {})[text] = None
+            else:
+                others.append((row["lang"], text))
+    model = LanguageModel(
         tuple((lang, _dictionary(list(texts), dictionary_bytes)) for lang, texts in sorted(sample.items())), **settings
     )
+    if "min_margin" in settings or not others:
+        return model
+    classify = classifier(model)
+    margins = sorted(score for lang, text in others for found, score, _ in [classify(text)] if found == lang)
+    # So small a share of few texts is less than one text; the smallest margin is then scaled down to it.
+    place = len(margins) * rejected_share
+    usual = margins[int(place)] * min(1, place) if margins else 0.0
+    return replace(model, min_margin=max(LEAST_MARGIN, usual))
 
 
 def _dictionary(texts: list[str], size: int) -> bytes:
@@ -142,8 +162,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(documents: DataFrame) -> DataFrame:
     """The documents whose text is clearly in one of the languages that ``lang`` names.
 
-    With no labelled text there is nothing to compare with, and no row is kept.
+    With no labelled text there is nothing to compare with, and all rows are kept.
     """
     model = fit_language_model(documents)
+    if not model.dictionaries:
+        return documents
     found = language_of("text", model)
     return documents.where(found["accepted"])

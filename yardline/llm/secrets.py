@@ -48,8 +48,14 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+# Line breaks may be written as \\n, as in JSON, and headers such as "DEK-Info: ..." may stand before the key itself.
+_BREAKS = r"(?:\s|\\++[nr])*+"
+_KEY_LINE = r"(?:[A-Z][A-Za-z]*-[A-Z][A-Za-z]*: ?[^\r\n\\]*+|[A-Za-z0-9+/=]++)"
+PRIVATE_KEY = (
+    rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_BREAKS}{_KEY_LINE})*+{_BREAKS}(?:-----END [A-Z ]*PRIVATE KEY-----)?"
+)
 RULES = BASE_RULES + (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
