@@ -19,7 +19,7 @@ from yardline.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are clearly in no known language."""
+    """Keeps the documents that are clearly in one known language; all of them if ``lang`` names none."""
     return keep_identified(docs)
 
 
