@@ -57,6 +57,34 @@ def test_one_damaged_record_costs_no_other(encode, damage):
     assert len(gaps) == 1 and (gaps[0].start, gaps[0].end) == (len(b"".join(parts[:3])), len(b"".join(parts[:4])))
 
 
+def test_an_archive_gzipped_in_one_piece_reads_back_in_full():
+    damaged = b"".join([*RECORDS[:3], RECORDS[3][:-9], *RECORDS[4:]])
+    data = b"junk" + gzip.compress(b"".join(RECORDS)) + gzip.compress(damaged) + RECORDS[0]
+    records = list(salvage(data))
+    ids = [r.gap or int(r.headers["warc-record-id"][10:-1]) for r in records]
+    assert ids[1:9] == list(range(8)) and ids[9:12] == [0, 1, 2] and ids[13:] == [4, 5, 6, 7, 0]
+    assert [k for k, r in enumerate(records) if r.gap] == [0, 12] and "of what the gzip member holds" in ids[12]
+    member = len(gzip.compress(b"".join(RECORDS)))
+    assert {(r.start, r.end) for r in records[1:9]} == {(4, 4 + member)}
+
+
+def test_records_before_the_damage_of_a_long_gzip_member_are_saved():
+    pick = random.Random(2)
+    records = [record(k, pick.randbytes(5000)) for k in range(60)]
+    member = gzip.compress(b"".join(records))
+    for data in (member[:200_000], member[:200_000] + b"\xff" * 99 + member[200_100:]):
+        ids, gaps = found(data + gzip.compress(records[-1]))
+        assert ids[-1] == 59 and ids[:-1] == list(range(len(ids) - 1)) and len(ids) > 37
+        assert [(g.start, g.end) for g in gaps] == [(0, len(data))]
+
+
+def test_a_response_is_as_long_as_its_payload_whatever_its_header_says():
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\n" + b"x" * 100
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: {len(http)}\r\n\r\n"
+    (only,) = salvage(head.encode() + http + b"\r\n\r\n")
+    assert only.payload_bytes == len(only.payload) == 100
+
+
 def test_random_bytes_never_break_the_reader():
     pick = random.Random(1)
     for _ in range(300):

@@ -13,6 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from yardline.sources.tables import read_table
 RECORD_END = "\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP_START = b"\x1f\x8b\x08"
+RECORD_OR_MEMBER = re.compile(VERSION.pattern + b"|" + re.escape(GZIP_START))
 CHUNK = 1 << 16
 RECORDS_PER_FILE = 10_000
 HEX32, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -141,8 +143,9 @@ def parse_record(data: bytes, at: int = 0) -> Record:
     payload, size = data[start:end], int(length)
     if headers.get("content-type", "").startswith("application/http"):
         http, _, payload = payload.partition(b"\r\n\r\n")
-        length = _headers(http).get("content-length", "")
-        size = int(length) if length.isascii() and length.isdigit() else len(payload)
+        length, size = _headers(http).get("content-length", ""), len(payload)
+        if headers.get("warc-type") == "revisit" and length.isascii() and length.isdigit():
+            size = int(length)
     digest = headers.get("warc-payload-digest", "")
     if headers.get("warc-type") != "revisit" and digest.startswith("sha1:"):
         if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest[5:].upper():
@@ -150,43 +153,71 @@ def parse_record(data: bytes, at: int = 0) -> Record:
     return Record(at, end + 4, None, headers, payload, size)
 
 
-def _member(data: bytes, at: int) -> Record:
-    """The record in the gzip member that starts at ``at``."""
+def _unzipped(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``at`` holds, its end, and what is wrong with it, if anything.
+
+    Of a damaged member, it is all that can be read before the damage.
+    """
     reader, parts, end = zlib.decompressobj(31), [], at
-    try:
-        while not reader.eof and end < len(data):
-            chunk = data[end : end + CHUNK]
+    while not reader.eof and end < len(data):
+        chunk, before = data[end : end + CHUNK], reader.copy()
+        try:
             parts.append(reader.decompress(chunk))
-            end += len(chunk)
-    except zlib.error as error:
-        raise Damaged(f"gzip: {error}") from None
-    if not reader.eof:
-        raise Damaged("gzip member doesn't end")
+        except zlib.error as error:
+            # The failed call gave nothing back. Byte by byte, the good part of the chunk comes out.
+            with suppress(zlib.error):
+                for k in range(len(chunk)):
+                    parts.append(before.decompress(chunk[k : k + 1]))
+            return b"".join(parts), end, f"gzip: {error}"
+        end += len(chunk)
     content = b"".join(parts)
-    record = parse_record(content)
-    if record.end != len(content):
-        raise Damaged("more than one record in a gzip member")
-    record.start, record.end = at, end - len(reader.unused_data)
-    return record
+    if not reader.eof:
+        return content, end, "gzip member doesn't end"
+    return content, end - len(reader.unused_data), "" if content else "empty gzip member"
+
+
+def _in_member(content: bytes, start: int, end: int, damaged: bool) -> Iterator[Record]:
+    """The records of a gzip member, and the gaps between them unless it is ``damaged``, for then it is one itself."""
+    for record in salvage(content, VERSION):
+        if record.gap is not None:
+            if damaged:
+                continue
+            record.gap += f" (bytes {record.start} to {record.end} of what the gzip member holds)"
+        record.start, record.end = start, end
+        yield record
+
 
+def salvage(data: bytes, starts: re.Pattern = RECORD_OR_MEMBER) -> Iterator[Record]:
+    """Every valid record of an archive, with gaps for all other bytes.
 
-def salvage(data: bytes) -> Iterator[Record]:
-    """Every valid record of an archive, plain or gzipped by record, with gaps for all other bytes."""
+    Records may be plain, gzipped one by one, or gzipped together. All that
+    comes from one gzip member has the member's start and end. A damaged member
+    is a gap; the records found in it before the damage come first, and both
+    their positions are its start. ``starts`` finds where a record can begin.
+    """
     at, gap_start, reason = 0, 0, ""
     while at < len(data):
-        try:
-            record = _member(data, at) if data.startswith(GZIP_START, at) else parse_record(data, at)
-        except Damaged as error:
-            reason = reason or str(error)
-            version, member = VERSION.search(data, at + 1), data.find(GZIP_START, at + 1)
-            starts = [version.start()] if version else []
-            at = min([*starts, *([member] if member >= 0 else [])], default=len(data))
-            continue
-        if gap_start < at:
-            yield Record(gap_start, at, reason)
-        yield record
-        at = gap_start = record.end
-        reason = ""
+        end, fault = at, ""
+        if starts is RECORD_OR_MEMBER and data.startswith(GZIP_START, at):
+            content, end, fault = _unzipped(data, at)
+            found = _in_member(content, at, at if fault else end, bool(fault))
+        else:
+            try:
+                found = [parse_record(data, at)]
+                end = found[0].end
+            except Damaged as error:
+                found, fault = [], str(error)
+        for record in found:
+            if gap_start < at:
+                yield Record(gap_start, at, reason)
+                gap_start, reason = at, ""
+            yield record
+        if fault:
+            reason = reason or fault
+            following = starts.search(data, at + 1)
+            at = following.start() if following else len(data)
+        else:
+            at, gap_start, reason = end, end, ""
     if gap_start < len(data):
         yield Record(gap_start, len(data), reason)
 
