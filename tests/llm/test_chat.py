@@ -54,7 +54,7 @@ def test_constants_are_folded():
         "{% if 1 %}", "{% endif %}", "{% for m in x %}{% endfor %}", "{{ loop.first }}", "{{ (1 }}", "{{ 1 1 }}", "{{ $ }}",
         "{% for m in messages %}{% for n in messages %}{% endfor %}{% endfor %}", "{% generation %}", "{% import os %}",
     ],
-)
+)
 def test_nothing_outside_the_language_is_accepted(template):
     with pytest.raises(TemplateError):
         compile_template(template)

@@ -51,7 +51,7 @@ def test_all_parts_of_the_text_are_kept(body):
         'class="overflow-hidden"', 'style="overflow:hidden"', 'class="content has-sidebar"', 'class="tabs"',
         'class="elementor-widget-container"', 'data-state="hidden"', 'aria-hidden="false"',
     ],
-)
+)
 def test_names_of_wrappers_do_not_remove_the_page(wrapper):
     inner = f"<h2>Title</h2><p>{LONG}</p><p>{LONG}</p>"
     text = f"Title\n{LONG}\n{LONG}"

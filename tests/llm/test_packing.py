@@ -15,7 +15,7 @@ from yardline.llm.tokens import WordTokenizer, tokenizer_file
 ODD_TEXTS = [
     "", " ", "\n\n", "Don't STOP,now... it's 3.14!", "a\tb\xa0c d\r\ne", "ΟΔΟΣ ΣΑΣ, Σ.", "İstanbul Straße ÅÅ ﬁ",
     "é ́e J̌", "<|endoftext|> x<|startoftext|>y", "日本語 テキスト, 한국어!", "word" * 500, "((a)) [b], 'c' \"d\".", "a''s 's ll'll",
-]
+]
 
 
 def test_words_encode_like_whole_texts():

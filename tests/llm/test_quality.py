@@ -39,7 +39,7 @@ def test_verdicts(spark):
     got = by_id(judge(documents(spark, texts)))
     assert [got[i].failed_rules for i in range(1, 9)] == [
         [], ["stop_words"], ["capitals"], ["symbols"], ["repeated_passages", "few_distinct_words"], ["too_short"], ["too_short"], ["repeated_lines"],
-    ]
+    ]
     assert [got[i].kept for i in range(1, 9)] == [True] + [False] * 7
     assert [got[i].base_failed for i in range(1, 9)] == [False] * 4 + [True] * 3 + [False]
 
@@ -69,7 +69,7 @@ def test_limits_are_exact(spark):
     found = F.struct("n_words", "n_repeat_words")
     assert [r[0] for r in rows.select(failed_rules(found, BASE_THRESHOLDS)).collect()] == [
         [], ["repeated_passages"], ["too_short"], ["too_short"]
-    ]
+    ]
     only_six = failed_rules(found, (Threshold("six", "n_repeat_words", least=6, most=6),))
     assert [r[0] for r in rows.select(only_six).collect()] == [[], ["six"], ["six"], ["six"]]
 

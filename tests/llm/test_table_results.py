@@ -62,7 +62,7 @@ def test_archives(spark, folder):
     expected = {
         key: (len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), "response" if first[p] == key else "revisit", None if first[p] == key else first[p])
         for key, p in payloads.items()
-    }
+    }
     found = archived_pages(spark, folder)
     assert results(found, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
 
@@ -113,7 +113,7 @@ def test_secrets(spark, folder):
             (m.start(), rank, m.end(), kind)
             for rank, (kind, (pattern, group, least)) in enumerate(SECRETS.items())
             for m in re.finditer(pattern, text or "") if len(m[group]) >= least
-        )
+        )
         counts = Counter(kind for *_, kind in spans)
         written = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
         expected[key] = (*(counts[kind] for kind in SECRETS), sha256(written), written)
@@ -155,7 +155,7 @@ def test_quality_counts(spark, folder):
         expected[key] = (
             len(words), sum(map(len, words)), sum(map((text or "").count, "#*$%&|<>")), lines.total() - len(lines), len(repeated),
             len(words) < 20 or 100 * len(repeated) > 30 * len(words),
-        )
+        )
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     found = document_quality(spark, folder)
     assert results(found, "doc_id", *columns) == expected

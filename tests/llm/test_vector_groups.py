@@ -49,7 +49,7 @@ def test_odd_vectors(spark):
     rows = [
         (1, []), (2, [None, 1.0]), (3, [inf, 1.0]), (4, [0.0, 0.0]), (5, [1e-30, 0.0]), (6, [3e38, 0.0, 0.0]),
         (7, [2.0]), (8, [-1.0, 0.0]), (9, [0.0, 1.0]), (10, [-0.0, 1.0]),
-    ]
+    ]
     frame = spark.createDataFrame([(k, v, 1) for k, v in rows], SCHEMA)
     assert groups(frame) == {
         1: (0, 1), 2: (0, 2), 3: (0, 3), 4: (0, 4), 5: (2, 5), 6: (2, 5), 7: (2, 5), 8: (0, 8), 9: (1, 9), 10: (1, 9),

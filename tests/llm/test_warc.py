@@ -107,7 +107,7 @@ def test_pages_round_trip(spark):
         "<urn:page:3>": ("revisit", "<urn:page:1>", 0, ""), "<urn:page:1>": ("response", None, 0, ""),
         "<urn:page:5>": ("response", None, 14, "WARC/1.1\r\n\r\n\r\n"),
         "<urn:page:>": ("response", None, 1, "x"), "<urn:page:7>": ("response", None, 1, "x"),
-    }
+    }
     digest = base64.b32encode(hashlib.sha1("<p>é</p>".encode()).digest()).decode()
     assert {r.payload_digest for r in rows if r.payload_bytes == 9} == {digest}
 

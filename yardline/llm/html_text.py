@@ -61,7 +61,7 @@ CONTENT = {"article", "main"}
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"}, "body": {"head"},
-}
+}
 SCOPES = set("ul ol dl table td th div section article main body html blockquote aside header footer nav form".split())
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？…]")
 

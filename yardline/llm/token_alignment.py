@@ -177,7 +177,7 @@ class TokenPair:
                 *(np.searchsorted(common, x) for x in (a_ends, b_ends)), a_rows.times(b_rows.transposed(size)),
             ),
             whole,
-        )
+        )
 
 
 @lru_cache(maxsize=1)
