@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardline.operators import breakdowns, intervals, players, quality, rankings, ratings, reports, sketches
+from yardline.operators import breakdowns, intervals, players, quality, rankings, ratings, reports, sketches, trends
 from yardline.plans import deliveries, menu
 from yardline.sources import play_files
 from yardline.sources.tables import read_play_csv_lines, read_plays, read_raw_plays, read_teams
@@ -234,3 +234,7 @@ def penalties_by_infraction(spark: SparkSession, folder: str, **parameters) -> D
 
 def ypr_intervals(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     return intervals.ypr_intervals(read_plays(spark, folder), **parameters)
+
+
+def ypr_change_points(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return trends.ypr_change_points(read_plays(spark, folder), **parameters)
