@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import table_folders
 from tests.helpers import bag, sql_rows
-from yardline.operators import breakdowns, players, quality, rankings, repair, reports
+from yardline.operators import breakdowns, players, quality, rankings, repair, reports, team_codes
 from yardline.plans import deliveries, jobs
 from yardline.sources import play_files
 from yardline.sources.tables import read_plays, read_teams
@@ -58,6 +58,7 @@ CASES = {
     "weekly_totals_history": deliveries.WEEKLY_TOTALS_HISTORY_SQL,
     "player_stat_lines": players.PLAYER_STAT_LINES_SQL,
     "penalties_by_infraction": players.PENALTIES_BY_INFRACTION_SQL,
+    "team_code_repair": team_codes.TEAM_CODE_REPAIR_SQL,
 }
 
 

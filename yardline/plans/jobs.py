@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardline.operators import breakdowns, intervals, players, quality, rankings, ratings, reports, sketches, trends
+from yardline.operators import breakdowns, intervals, players, quality, rankings, ratings, reports, sketches, team_codes, trends
 from yardline.plans import deliveries, menu
 from yardline.sources import play_files
 from yardline.sources.tables import read_play_csv_lines, read_plays, read_raw_plays, read_teams
@@ -238,3 +238,7 @@ def ypr_intervals(spark: SparkSession, folder: str, **parameters) -> DataFrame:
 
 def ypr_change_points(spark: SparkSession, folder: str, **parameters) -> DataFrame:
     return trends.ypr_change_points(read_plays(spark, folder), **parameters)
+
+
+def team_code_repair(spark: SparkSession, folder: str, **parameters) -> DataFrame:
+    return team_codes.team_code_repair(read_plays(spark, folder), read_teams(spark, folder), **parameters)
