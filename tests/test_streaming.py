@@ -124,6 +124,28 @@ def test_whole_paths_tell_files_of_one_name_apart(spark, tmp_path):
         assert jobs.loaded_plays(spark, state).count() == count
 
 
+def test_lines_are_not_shuffled_to_find_those_that_count(spark, tmp_path):
+    _land(str(tmp_path / "landing"), WAVE_1)
+    plans = []
+
+    def note(plays, _):
+        plans.append(plays._jdf.queryExecution().executedPlan().toString())
+
+    jobs._run(play_file_stream(spark, str(tmp_path / "landing")), str(tmp_path / "state"), note, None).awaitTermination()
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0].split("InMemoryRelation")[0]
+
+
+def test_lines_without_a_name_or_time_give_no_plays(spark, tmp_path):
+    rows = [("a.csv", 1, GAME_B[0]), ("a.csv", 1, GAME_B[0]), ("a.csv", None, GAME_B[0]), ("b.csv", None, GAME_B[1]), (None, 1, GAME_B[1])]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at int, line string")
+    lines.withColumn("landed_at", lines.landed_at.cast("timestamp")).write.parquet(str(tmp_path / "landing"))
+    for _ in range(2):
+        stream = spark.readStream.schema("file_name string, landed_at timestamp, line string").parquet(str(tmp_path / "landing"))
+        jobs.stream_game_totals_upsert(stream, str(tmp_path / "state")).awaitTermination()
+        got = jobs.game_totals_from_state(spark, str(tmp_path / "state")).collect()
+        assert [(r.game_id, r.offense_team, r.plays) for r in got] == [(2, "KC", 2)]
+
+
 TEAM = T.StructType([T.StructField("team", T.StringType())])
 
 

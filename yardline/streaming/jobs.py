stream_game_totals_upsert: find the deliveries that count once per batch

Symptom: Each micro-batch worked out its list of deliveries twice, read its source again on a cluster, and shuffled all its lines to pick those that count.
Evidence: Over 547,000 delivered lines it read 2,492,246 rows and shuffled 90 MB; two branches of one plan filled the cache of the batch at the same time, on different executors.
Fix: The list is computed and kept before anything else uses the batch. Its size is then known, so Spark broadcasts it where it is short and shuffles where it is long.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 946 s, shuffle 1.11 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 2.91 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2656 -> 2492 s, shuffle 6.47 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 35.83 -> 18.36 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 303 -> 269 MB; with hot keys, at 1 GB of input CPU 913 -> 954 s, shuffle 1.11 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 2.91 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -41,9 +41,12 @@ def _run(lines: DataFrame, state: str, handle: BatchHandler, trigger: dict | Non
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        counted = deliveries.of(batch)
+        counted = deliveries.of(batch).persist()
+        # This fills both caches in one pass over the source, and tells the join how short the list of deliveries is.
+        counted.count()
         handle(parse_data_lines(batch.join(counted, ["file_name", "landed_at"], "left_semi")), batch_id)
         deliveries.remember(counted, batch_id)
+        counted.unpersist()
         batch.unpersist()
 
     return (
