@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from yardline.functions.casts import lenient_date, lenient_integer
 from yardline.operators import breakdowns, reports
 from yardline.sources.tables import read_plays
 
@@ -34,3 +35,10 @@ def test_conference_join_sees_aggregated_runs(spark, small):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join LeftOuter")
     assert "Aggregate" in plan[join_at:]
+
+
+def test_whole_numbers_and_iso_dates_are_converted_as_they_are(spark):
+    texts = spark.range(1).selectExpr("string(id) AS t")
+    number = _plan(texts.select(lenient_integer("t")))
+    assert number.index("try_cast") < number.index("regexp_replace")
+    assert "regexp_replace" not in _plan(texts.select(lenient_date("t")))

incremental_file_load: convert whole numbers and ISO dates without rewriting them

Symptom: Most of the load's CPU time went into turning text fields into numbers and dates.
Evidence: The plan rewrote every integer field with a regular expression, once to look at the result and once more to convert it, also where nothing had to change; ISO dates were rewritten into themselves.
Fix: Texts that are plain whole numbers or ISO dates are converted as they are; only other forms, such as '+1' or '1.9', are rewritten first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 963 -> 721 s, shuffle 1.04 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.13 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3312 -> 2669 s, shuffle 6.36 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 33.57 -> 19.57 GB, longest task 52 -> 33 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 895 -> 674 s, shuffle 1.04 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.13 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -19,6 +19,7 @@ from yardline.schema import PLAY_FIELDS
 
 # A decimal number with an optional sign and an optional fraction: 7, +7, -7.5, 07, 7., .5
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 ISO_DATE = "yyyy-MM-dd"
 _DATE_FIELDS = {"yyyy": "[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
 
@@ -44,7 +45,9 @@ def lenient_integer(c: Column | str, dtype: T.DataType = T.IntegerType()) -> Col
     # Drop a leading '+' and any fraction; what is left is the whole part with its sign.
     whole = F.regexp_replace(text, r"^\+|\.[0-9]*\z", "")
     whole = F.when(whole.isin("", "-"), F.lit("0")).otherwise(whole)
-    return F.when(text.rlike(NUMBER_PATTERN), whole.try_cast(dtype))
+    # Most numbers are whole already, and rewriting text takes several times as long as checking it.
+    is_whole = text.rlike(WHOLE_NUMBER_PATTERN)
+    return F.when(is_whole, text.try_cast(dtype)).when(text.rlike(NUMBER_PATTERN), whole.try_cast(dtype))
 
 
 def _date_pattern(date_format: str) -> str:
@@ -65,8 +68,9 @@ def lenient_date(c: Column | str, formats: Sequence[str] = (ISO_DATE,)) -> Colum
     """
     c = _col(c)
     date = F.lit(None).cast(T.DateType())
-    for pattern in map(_date_pattern, reversed(formats)):
-        iso = F.regexp_replace(c, pattern, "${y}-${M}-${d}")
+    for date_format in reversed(formats):
+        pattern = _date_pattern(date_format)
+        iso = c if date_format == ISO_DATE else F.regexp_replace(c, pattern, "${y}-${M}-${d}")
         date = F.when(c.rlike(pattern), iso.try_cast(T.DateType())).otherwise(date)
     return date
 
