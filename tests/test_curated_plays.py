@@ -10,7 +10,7 @@ from yardline.functions.casts import lenient_date
 from yardline.operators.breakdowns import player_rushing_totals
 from yardline.operators.ratings import play_call_forecast
 from yardline.plans.deliveries import table_file_reconciliation
-from yardline.schema import HEADER_LINE, SCHEMA
+from yardline.schema import HEADER_LINE, PLAY_COLUMNS, SCHEMA
 from yardline.sources.play_files import parse_play_lines, read_play_files
 from yardline.streaming.curated import curated_play_table, curated_plays
 
@@ -112,6 +112,27 @@ def test_reconciliation_counts_copies(spark):
     assert table_file_reconciliation(table, lines.limit(0)).where("missing_plays > 0").count() == 0
 
 
+def test_reconciliation_tells_similar_plays_apart(spark):
+    delivered = [
+        {"offense_team": "SF", "defense_team": "KC,GB"}, {"offense_team": "SF"}, {"description": "é"}, {"yards": 1}, {"is_rush": 1}, {},
+    ]
+    stored = [
+        {"offense_team": "SF,KC", "defense_team": "GB"}, {"defense_team": "SF"}, {"description": "e"}, {"penalty_yards": 1},
+        {"is_pass": 1}, {"formation": ""},
+    ]
+    lines = [",".join(f'"{play.get(name, "")}"' for name in PLAY_COLUMNS) for play in delivered]
+    files = spark.createDataFrame(_delivery("f.csv", 1, *lines), LINES)
+    assert table_file_reconciliation(_plays(spark, *stored), files).collect() == [(None, 6, 6, 6, 6)]
+    assert table_file_reconciliation(_plays(spark, *delivered), files).collect() == [(None, 6, 6, 0, 0)]
+
+
+def test_reconciliation_shuffles_no_play_texts(spark):
+    files = spark.createDataFrame(_delivery("f.csv", 1, "1,2021-09-12,SF,DET"), LINES)
+    plan = table_file_reconciliation(_plays(spark, {"game_id": 1}), files)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("game_id" in line for line in shuffles) and not any("description" in line for line in shuffles)
+
+
 def test_play_call_forecast(spark):
     def calls(year, formation, defense, runs, passes):
         call = {"game_date": dt.date(year, 10, 3), "offense_team": "SF", "defense_team": defense, "formation": formation}
